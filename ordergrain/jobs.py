@@ -9,9 +9,13 @@ its input alone.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordergrain.plans import checks, masters, reports, silver
+from ordergrain.plans import checks, daily, masters, reports, silver
+from ordergrain.plans.silver import CUSTOMER_MASTER_COLUMNS, PRODUCT_MASTER_COLUMNS
+from ordergrain.session import run_folder
 from ordergrain.sources import bronze as src
+from ordergrain.sources.tables import TableStore
 
 
 def _b(spark: SparkSession, folder: str):
@@ -218,3 +222,162 @@ def report_profit_by_year_customer(spark, folder):
 def gold_reconciliation(spark, folder):
     lines = _lines(spark, folder)
     return reports.gold_reconciliation(reports.gold_tables(lines), lines)
+
+
+# ------------------------------------------------------ daily pipeline jobs
+# These write real tables: each run gets a new folder below the session's
+# shared checkpoint folder (``spark.checkpoint.dir``).
+
+
+RUN_SCHEMA = "table_name string, row_count bigint, rejects bigint"
+BACKFILL_SCHEMA = "load_day date, table_name string, row_count bigint, rejects bigint"
+
+
+def new_store(spark: SparkSession, purpose: str = "lakehouse") -> TableStore:
+    return TableStore(spark, run_folder(spark, purpose))
+
+
+def build_customers_master(spark, folder, store: TableStore | None = None):
+    """Replay every load day into silver.customers_master and return the table."""
+    store = store or new_store(spark)
+    customers = src.bronze_customers(spark, folder)
+    for day in daily.all_load_days({"c": customers}):
+        daily.build_customers_day(store, customers, day)
+    return store.read(daily.CUSTOMERS).select(*CUSTOMER_MASTER_COLUMNS, "_processing_date")
+
+
+def build_products_master(spark, folder, store: TableStore | None = None):
+    """Replay every load day into silver.products_master and return the table."""
+    store = store or new_store(spark)
+    products = src.bronze_products(spark, folder)
+    for day in daily.all_load_days({"p": products}):
+        daily.build_products_day(store, products, day)
+    return store.read(daily.PRODUCTS).select(*PRODUCT_MASTER_COLUMNS, "_processing_date")
+
+
+def build_enriched_orders(spark, folder, store: TableStore | None = None):
+    """Replay every load day through the three silver steps; return silver.enriched_orders."""
+    store = store or new_store(spark)
+    b = _b(spark, folder)
+    for day in daily.all_load_days(b):
+        daily.build_customers_day(store, b["bronze_customers"], day)
+        daily.build_products_day(store, b["bronze_products"], day)
+        daily.build_orders_day(store, b["bronze_orders"], day)
+    return store.read(daily.ORDERS)
+
+
+def run_daily_batch(spark, folder, day=None, store: TableStore | None = None):
+    """Run one load day (the first by default, which needs no earlier days)."""
+    store = store or new_store(spark)
+    b = _b(spark, folder)
+    day = day or daily.all_load_days(b)[0]
+    return spark.createDataFrame(daily.run_daily_batch(store, b, day), RUN_SCHEMA)
+
+
+def backfill_all_batches(spark, folder, store: TableStore | None = None):
+    """Replay all load days from empty silver and gold; one row per day and table."""
+    store = store or new_store(spark)
+    return spark.createDataFrame(daily.backfill_all_batches(store, _b(spark, folder)),
+                                 BACKFILL_SCHEMA)
+
+
+def _published(spark, folder) -> TableStore:
+    store = new_store(spark)
+    daily.publish_silver(store, _b(spark, folder))
+    return store
+
+
+def _refresh(spark, folder, name):
+    store = _published(spark, folder)
+    daily.refresh_gold(store)
+    return store.read(name)
+
+
+def refresh_profit_by_year(spark, folder):
+    return _refresh(spark, folder, "gold.profit_by_year")
+
+
+def refresh_profit_by_category(spark, folder):
+    return _refresh(spark, folder, "gold.profit_by_product_category")
+
+
+def refresh_profit_by_subcategory(spark, folder):
+    return _refresh(spark, folder, "gold.profit_by_product_subcategory")
+
+
+def refresh_profit_by_customer(spark, folder):
+    return _refresh(spark, folder, "gold.profit_by_customer")
+
+
+def report_profit_by_year(spark, folder):
+    """Gold yearly profit, sorted by year with the NULL year first."""
+    return refresh_profit_by_year(spark, folder).orderBy(F.col("year").asc_nulls_first())
+
+
+def report_profit_by_customer(spark, folder):
+    """Gold customer profit, sorted by customer id with NULL first."""
+    return refresh_profit_by_customer(spark, folder).orderBy(F.col("customer_id").asc_nulls_first())
+
+
+# ------------------------------------------------------------ landing files
+
+def _landing(spark, folder):
+    return src.landing_files(spark, folder)
+
+
+def parse_order_documents(spark, folder):
+    from ordergrain.sources import landing
+    return landing.parse_order_documents(_landing(spark, folder))
+
+
+def parse_product_csv(spark, folder):
+    from ordergrain.sources import landing
+    return landing.parse_product_csv(_landing(spark, folder))
+
+
+def decode_customer_workbooks(spark, folder):
+    from ordergrain.sources import landing
+    return landing.workbook_cells(_landing(spark, folder))
+
+
+def normalize_landing_headers(spark, folder):
+    from ordergrain.plans import ingest
+    return ingest.normalize_landing_headers(_landing(spark, folder))
+
+
+def validate_landing_files(spark, folder):
+    """Validate every landing file, quarantine the invalid ones and load only the valid."""
+    from ordergrain.plans import ingest
+    lf = _landing(spark, folder)
+    return ingest.load_valid_files(new_store(spark), lf, ingest.default_load_time(lf))
+
+
+def _ingest(spark, folder, entity, load_time=None):
+    from ordergrain.plans import ingest
+    lf = _landing(spark, folder)
+    store = new_store(spark)
+    ingest.ingest(store, lf, entity, load_time or ingest.default_load_time(lf))
+    return ingest.bronze_table(store, entity)
+
+
+def ingest_orders_bronze(spark, folder, load_time=None):
+    return _ingest(spark, folder, "orders", load_time)
+
+
+def ingest_products_bronze(spark, folder, load_time=None):
+    return _ingest(spark, folder, "products", load_time)
+
+
+def ingest_customers_bronze(spark, folder, load_time=None):
+    return _ingest(spark, folder, "customers", load_time)
+
+
+def reprocess_ingest_idempotence(spark, folder):
+    import datetime as dt
+    from ordergrain.plans import ingest
+    lf = _landing(spark, folder)
+    first = ingest.default_load_time(lf)
+    rows = ingest.reprocess_ingest_idempotence(new_store(spark), lf, first,
+                                               first + dt.timedelta(seconds=1))
+    return spark.createDataFrame(rows, "entity string, bronze_once bigint, bronze_twice bigint, "
+                                       "silver_once bigint, silver_twice bigint")
