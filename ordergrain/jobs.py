@@ -381,3 +381,25 @@ def reprocess_ingest_idempotence(spark, folder):
                                                first + dt.timedelta(seconds=1))
     return spark.createDataFrame(rows, "entity string, bronze_once bigint, bronze_twice bigint, "
                                        "silver_once bigint, silver_twice bigint")
+
+
+# ----------------------------------------------------------------- history
+
+def customer_attribute_changes(spark, folder):
+    from ordergrain.plans import history
+    return history.customer_attribute_changes(src.bronze_customers(spark, folder))
+
+
+def customer_history_scd2(spark, folder):
+    from ordergrain.plans import history
+    return history.customer_history_scd2(src.bronze_customers(spark, folder))
+
+
+def category_moves(spark, folder):
+    from ordergrain.plans import history
+    return history.category_moves(src.bronze_products(spark, folder))
+
+
+def customer_duplicate_clusters(spark, folder):
+    from ordergrain.plans import history
+    return history.customer_duplicate_clusters(src.bronze_customers(spark, folder))
