@@ -403,3 +403,17 @@ def category_moves(spark, folder):
 def customer_duplicate_clusters(spark, folder):
     from ordergrain.plans import history
     return history.customer_duplicate_clusters(src.bronze_customers(spark, folder))
+
+
+# ------------------------------------------------------------------ models
+
+def predict_loss_lines(spark, folder):
+    """Loss probability of every last-year line; the ROC area is logged."""
+    from ordergrain.plans import models
+    scores, _ = models.predict_loss_lines(_lines(spark, folder))
+    return scores
+
+
+def forecast_monthly_profit(spark, folder):
+    from ordergrain.plans import models
+    return models.forecast_monthly_profit(_lines(spark, folder))
