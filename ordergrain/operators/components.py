@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordergrain.session import checkpoint_root
+
 
 def connected_components(edges: DataFrame, node: str = "node", value: str = "value",
                          max_rounds: int = 100) -> DataFrame:
@@ -23,6 +25,7 @@ def connected_components(edges: DataFrame, node: str = "node", value: str = "val
 
     Returns (node, component).  Nodes without edges do not appear.
     """
+    checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(node).alias("n"), F.col(value).alias("v")).distinct().checkpoint()
     labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
     for _ in range(max_rounds):

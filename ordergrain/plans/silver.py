@@ -23,7 +23,7 @@ from ordergrain.functions.text import (
     unquote_if_wrapped,
 )
 from ordergrain.functions.values import load_day, parse_amount, parse_date
-from ordergrain.operators.asof import as_of_join
+from ordergrain.operators.asof import resolve_versions
 from ordergrain.operators.dedup import latest_per_key
 
 STAMP = "_processing_date"
@@ -164,8 +164,14 @@ def enriched_lines(orders: DataFrame, customers: DataFrame, products: DataFrame,
                     clean_person_name(F.col("customer_name")).alias("customer_name"), "country"))
     prod = label_categories(product_day_states(up_to_day(products, day))).select(
         "product_id", "load_day", "category", "sub_category")
-    out = as_of_join(lines, cust, "customer_id", "load_day", ["customer_name", "country"])
-    out = as_of_join(out, prod, "product_id", "load_day", ["category", "sub_category"])
+    # Both lookups resolve their (key, day) pairs from the lines themselves, so
+    # neither depends on the other's join and each join input is planned once.
+    by_cust = resolve_versions(lines, cust, "customer_id", "load_day",
+                               ["customer_name", "country"]).drop("_version_found")
+    by_prod = resolve_versions(lines, prod, "product_id", "load_day",
+                               ["category", "sub_category"]).drop("_version_found")
+    out = (lines.join(by_cust, ["customer_id", "load_day"], "left")
+                .join(by_prod, ["product_id", "load_day"], "left"))
     return out.select(*ENRICHED_COLUMNS, "load_day")
 
 
