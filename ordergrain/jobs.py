@@ -234,7 +234,8 @@ BACKFILL_SCHEMA = "load_day date, table_name string, row_count bigint, rejects b
 
 
 def new_store(spark: SparkSession, purpose: str = "lakehouse") -> TableStore:
-    return TableStore(spark, run_folder(spark, purpose))
+    """A table store in a new folder below the shared checkpoint folder, silver bucketed by key."""
+    return TableStore(spark, run_folder(spark, purpose), buckets=daily.silver_buckets(spark))
 
 
 def build_customers_master(spark, folder, store: TableStore | None = None):

@@ -55,6 +55,16 @@ GOLD = {
 SILVER_ORDER = [CUSTOMERS, PRODUCTS, ORDERS]
 
 
+def silver_buckets(spark) -> dict[str, tuple[list[str], int]]:
+    """Bucketing of the keyed silver tables whose keys are never NULL.
+
+    The bucket count follows ``spark.sql.shuffle.partitions``, which a cluster
+    sizes to its data; the upsert of a day then moves only that day's rows.
+    """
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return {ORDERS: (["row_id"], n), CUSTOMERS: (["customer_id"], n)}
+
+
 def _as_date(day) -> dt.date:
     return dt.date.fromisoformat(day) if isinstance(day, str) else day
 
@@ -79,7 +89,7 @@ def build_customers_day(store: TableStore, customers: DataFrame, day) -> int:
     clean, rejects = _day_batch(store, customers, day, ["customer_id"], "customers")
     latest = latest_per_key(clean, ["customer_id"])
     src = clean_customers(latest).withColumnRenamed(STAMP, "_loaded_at").withColumn(STAMP, run_time())
-    store.upsert(CUSTOMERS, src, ["customer_id"])
+    store.upsert(CUSTOMERS, src, ["customer_id"], null_safe=False)
     return rejects
 
 
@@ -113,7 +123,7 @@ def build_orders_day(store: TableStore, orders: DataFrame, day) -> int:
         out = out.withColumn("category", F.lit(None).cast("string")) \
                  .withColumn("sub_category", F.lit(None).cast("string"))
     src = out.select(*ENRICHED_COLUMNS, run_time().alias(STAMP))
-    store.upsert(ORDERS, src, ["row_id"])
+    store.upsert(ORDERS, src, ["row_id"], null_safe=False)
     return rejects
 
 

@@ -33,9 +33,17 @@ COMMIT_MARKER = "_SUCCESS"
 class TableStore:
     """Versioned Parquet tables under ``root``, registered in the session catalog."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str,
+                 buckets: dict[str, tuple[list[str], int]] | None = None):
+        """``buckets`` maps table names to (key columns, bucket count) for keyed tables.
+
+        A bucketed table is written with ``bucketBy`` on its key and read through
+        the catalog, so an upsert joins the stored rows without shuffling them:
+        only the new rows are hash-partitioned to the same buckets.
+        """
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = dict(buckets or {})
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -81,7 +89,12 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame | None:
         path = self.current_path(name)
-        return self.spark.read.parquet(path) if path else None
+        if path is None:
+            return None
+        if name in self.buckets:
+            self.register(name, path)
+            return self.spark.table(name)
+        return self.spark.read.parquet(path)
 
     def count(self, name: str) -> int:
         df = self.read(name)
@@ -91,19 +104,50 @@ class TableStore:
     def replace(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as the table's next version, then point the catalog at it."""
         path = self.next_version_path(name)
-        df.write.mode("errorifexists").parquet(path)
+        if name in self.buckets:
+            self._write_bucketed(name, df, path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
         self.register(name, path)
         return path
 
-    def upsert(self, name: str, source: DataFrame, keys: Sequence[str]) -> str:
-        """Replace rows whose keys match ``source`` (NULL matches NULL), insert the rest.
+    def _write_bucketed(self, name: str, df: DataFrame, path: str) -> None:
+        """Write one version with the table's bucketing, through a short-lived catalog entry.
 
-        Nothing is deleted.  ``source`` must hold one row per key; the first
-        load of a table is a plain write.
+        ``bucketBy`` is only available on catalog writes, so the version is
+        saved as an external staging table at ``path`` whose entry is dropped
+        afterwards (dropping an external table keeps its files).
+        """
+        keys, n = self.buckets[name]
+        db = name.split(".")[0]
+        staging = f"{db}.{name.split('.')[1]}__{path.rsplit('/', 1)[1]}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+        (df.write.mode("errorifexists").format("parquet").bucketBy(n, *keys).sortBy(*keys)
+           .option("path", path).saveAsTable(staging))
+        self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
+
+    def upsert(self, name: str, source: DataFrame, keys: Sequence[str],
+               null_safe: bool = True) -> str:
+        """Replace rows whose keys match ``source``, insert the rest; nothing is deleted.
+
+        With ``null_safe`` a NULL key matches NULL.  Keys that are never NULL
+        (``null_safe=False``) allow a plain equi-join, which a table bucketed
+        on those keys runs without shuffling the stored rows.  ``source`` must
+        hold one row per key; the first load of a table is a plain write.
         """
         target = self.read(name)
         if target is None:
             return self.replace(name, source)
+        if name in self.buckets and self.buckets[name][0] == list(keys) and not null_safe:
+            # Co-located: the stored rows stay in their buckets; only the new
+            # rows are hash-partitioned to match before the anti-join.
+            # The batch is checkpointed once (it feeds both the join and the
+            # union) and keeps its hash partitioning through the checkpoint.
+            n = self.buckets[name][1]
+            src = source.select(*target.columns).repartition(n, *keys).checkpoint()
+            kept = target.join(src.select(*keys), list(keys), "left_anti")
+            return self.replace(name, kept.unionByName(src))
+        source = source.checkpoint()
         src_keys = source.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
         cond = reduce(lambda a, b: a & b,
                       [target[k].eqNullSafe(src_keys[f"_k_{k}"]) for k in keys])
@@ -135,7 +179,16 @@ class TableStore:
         """Create the database and an external table at ``path``, or repoint it."""
         db = name.split(".")[0]
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-        if self.spark.catalog.tableExists(name):
+        if name in self.buckets:
+            # Re-created on each registration so the catalog's bucket spec and
+            # schema always describe the files at ``path``.
+            keys, n = self.buckets[name]
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            ddl = self.spark.read.parquet(path).schema.toDDL()
+            cols = ", ".join(keys)
+            self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet CLUSTERED BY ({cols}) "
+                           f"SORTED BY ({cols}) INTO {n} BUCKETS LOCATION '{path}'")
+        elif self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         else:
             self.spark.catalog.createTable(name, path=path, source="parquet")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordergrain.plans import daily, silver
@@ -15,13 +16,15 @@ from tests.conftest import canon_rows, data_dir
 ODD = "odd"
 
 
-def _store(spark):
-    return TableStore(spark, tempfile.mkdtemp(prefix="store-", dir=os.environ.get("TMPDIR", "/tmp")))
+def _store(spark, bucketed=False):
+    root = tempfile.mkdtemp(prefix="store-", dir=os.environ.get("TMPDIR", "/tmp"))
+    return TableStore(spark, root, buckets=daily.silver_buckets(spark) if bucketed else None)
 
 
-def test_replay_equals_one_pass(spark):
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_replay_equals_one_pass(spark, bucketed):
     b = src.read_bronze(spark, data_dir(ODD))
-    store = _store(spark)
+    store = _store(spark, bucketed)
     rows = daily.backfill_all_batches(store, b)
     assert rows, "no load days"
     replayed = store.read(daily.ORDERS).drop("_processing_date")
@@ -42,11 +45,14 @@ def test_replay_equals_one_pass(spark):
 def test_rerun_after_half_written_version(spark):
     b = src.read_bronze(spark, data_dir(ODD))
     days = daily.all_load_days(b)
-    once, again = _store(spark), _store(spark)
+    once, again = _store(spark), _store(spark, bucketed=True)
     for d in days[:2]:
         daily.run_daily_batch(once, b, d)
     daily.run_daily_batch(again, b, days[0])
     daily.build_customers_day(again, b["bronze_customers"], days[1])
+    bucket_files = [f for f in os.listdir(again.current_path(daily.CUSTOMERS).replace("file:", ""))
+                    if f.endswith(".parquet")]
+    assert all("_0000" in f for f in bucket_files)
     half = again.next_version_path(daily.PRODUCTS)
     os.makedirs(half)
     with open(os.path.join(half, "part-00000.parquet"), "wb") as fh:
