@@ -8,13 +8,16 @@ its input alone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordergrain.plans import checks, daily, masters, reports, silver
+from ordergrain.plans import checks, daily, history, ingest, masters, models, reports, silver
 from ordergrain.plans.silver import CUSTOMER_MASTER_COLUMNS, PRODUCT_MASTER_COLUMNS
 from ordergrain.session import run_folder
 from ordergrain.sources import bronze as src
+from ordergrain.sources import landing
 from ordergrain.sources.tables import TableStore
 
 
@@ -327,34 +330,28 @@ def _landing(spark, folder):
 
 
 def parse_order_documents(spark, folder):
-    from ordergrain.sources import landing
     return landing.parse_order_documents(_landing(spark, folder))
 
 
 def parse_product_csv(spark, folder):
-    from ordergrain.sources import landing
     return landing.parse_product_csv(_landing(spark, folder))
 
 
 def decode_customer_workbooks(spark, folder):
-    from ordergrain.sources import landing
     return landing.workbook_cells(_landing(spark, folder))
 
 
 def normalize_landing_headers(spark, folder):
-    from ordergrain.plans import ingest
     return ingest.normalize_landing_headers(_landing(spark, folder))
 
 
 def validate_landing_files(spark, folder):
     """Validate every landing file, quarantine the invalid ones and load only the valid."""
-    from ordergrain.plans import ingest
     lf = _landing(spark, folder)
     return ingest.load_valid_files(new_store(spark), lf, ingest.default_load_time(lf))
 
 
 def _ingest(spark, folder, entity, load_time=None):
-    from ordergrain.plans import ingest
     lf = _landing(spark, folder)
     store = new_store(spark)
     ingest.ingest(store, lf, entity, load_time or ingest.default_load_time(lf))
@@ -374,8 +371,6 @@ def ingest_customers_bronze(spark, folder, load_time=None):
 
 
 def reprocess_ingest_idempotence(spark, folder):
-    import datetime as dt
-    from ordergrain.plans import ingest
     lf = _landing(spark, folder)
     first = ingest.default_load_time(lf)
     rows = ingest.reprocess_ingest_idempotence(new_store(spark), lf, first,
@@ -387,22 +382,18 @@ def reprocess_ingest_idempotence(spark, folder):
 # ----------------------------------------------------------------- history
 
 def customer_attribute_changes(spark, folder):
-    from ordergrain.plans import history
     return history.customer_attribute_changes(src.bronze_customers(spark, folder))
 
 
 def customer_history_scd2(spark, folder):
-    from ordergrain.plans import history
     return history.customer_history_scd2(src.bronze_customers(spark, folder))
 
 
 def category_moves(spark, folder):
-    from ordergrain.plans import history
     return history.category_moves(src.bronze_products(spark, folder))
 
 
 def customer_duplicate_clusters(spark, folder):
-    from ordergrain.plans import history
     return history.customer_duplicate_clusters(src.bronze_customers(spark, folder))
 
 
@@ -410,11 +401,9 @@ def customer_duplicate_clusters(spark, folder):
 
 def predict_loss_lines(spark, folder):
     """Loss probability of every last-year line; the ROC area is logged."""
-    from ordergrain.plans import models
     scores, _ = models.predict_loss_lines(_lines(spark, folder))
     return scores
 
 
 def forecast_monthly_profit(spark, folder):
-    from ordergrain.plans import models
     return models.forecast_monthly_profit(_lines(spark, folder))

@@ -154,6 +154,16 @@ def enriched_orders_as_of_day(orders: DataFrame, customers: DataFrame, products:
         "customer_name", "category", "sub_category")
 
 
+def enriched_orders_as_of_day_sql(day: str) -> str:
+    from ordergrain.plans.silver import ENRICHED_LINES_SQL
+    sql = ENRICHED_LINES_SQL
+    for table in ("bronze_orders", "bronze_customers", "bronze_products"):
+        upto = f"{LOAD_DAY_SQL.format(c='_processing_date')} <= DATE '{day}'"
+        sql = sql.replace(f"FROM {table} ", f"FROM (SELECT * FROM {table} WHERE {upto}) ")
+    return ("SELECT row_id, order_id, order_date, customer_id, product_id, profit, customer_name, "
+            f"category, sub_category FROM ({sql})")
+
+
 # --------------------------------------------------------- lookups from lines
 
 def bad_phone_customers(customers: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ CASES = {
                                    masters.customers_master_as_of_day_sql, False),
     "products_master_as_of_day": (jobs.products_master_as_of_day,
                                   masters.products_master_as_of_day_sql, False),
+    "enriched_orders_as_of_day": (jobs.enriched_orders_as_of_day,
+                                  masters.enriched_orders_as_of_day_sql, False),
     "bad_phone_customers": (jobs.bad_phone_customers, masters.BAD_PHONE_CUSTOMERS_SQL, False),
     "enrich_orders_with_customers": (jobs.enrich_orders_with_customers,
                                      masters.ENRICH_ORDERS_WITH_CUSTOMERS_SQL, False),

@@ -101,3 +101,40 @@ def test_loss_model_auc(spark, lines):
     assert scores.where("loss_probability < 0 OR loss_probability > 1").count() == 0
     n2017 = lines.where(F.year("order_date") == 2017).count()
     assert scores.count() == n2017
+
+
+def test_duplicate_clusters_match_union_find(spark):
+    from ordergrain.plans import masters
+
+    master = ("SELECT customer_id, lower(trim(email)) AS e, phone_c FROM (SELECT customer_id, email, "
+              f"{masters._phone_sql('phone')} AS phone_c FROM ({masters.LATEST_CUSTOMER_ROWS_SQL}))")
+    rows = duck_rows(data_dir(SCALE), master)
+    parent = {r[0]: r[0] for r in rows}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    first_of = {}
+    for cid, email, phone in rows:
+        links = []
+        if phone is not None and len(phone) == 12 and phone[3] == "-" and phone[7] == "-" \
+                and phone.replace("-", "").isdigit():
+            links.append("p:" + phone)
+        if email:
+            links.append("e:" + email)
+        for link in links:
+            if link in first_of:
+                a, b = find(first_of[link]), find(cid)
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+            else:
+                first_of[link] = cid
+    groups = {}
+    for cid in parent:
+        groups.setdefault(find(cid), []).append(cid)
+    want = {c: (min(g), len(g)) for g in groups.values() if len(g) > 1 for c in g}
+    got = {r.customer_id: (r.cluster_id, r.cluster_size)
+           for r in jobs.customer_duplicate_clusters(spark, data_dir(SCALE)).collect()}
+    assert want and got == want
