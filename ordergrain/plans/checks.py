@@ -93,7 +93,8 @@ def drop_rejects_distinct(orders: DataFrame, day) -> DataFrame:
 
 
 def drop_rejects_distinct_sql(day: str) -> str:
-    return f"SELECT DISTINCT * FROM bronze_orders WHERE row_id IS NOT NULL AND {_DAY} = DATE '{day}'"
+    when = day if day.startswith("(") else f"DATE '{day}'"
+    return f"SELECT DISTINCT * FROM bronze_orders WHERE row_id IS NOT NULL AND {_DAY} = {when}"
 
 
 def data_quality_summary(bronze: dict[str, DataFrame]) -> DataFrame:

@@ -124,8 +124,19 @@ def customers_master_as_of_day_sql(day: str) -> str:
             f"{LATEST_CUSTOMER_ROWS_SQL.replace('WHERE customer_id IS NOT NULL', _upto(day, 'customer_id'))})")
 
 
+# The day halfway between the first and last order load, as the jobs default to.
+MIDDLE_LOAD_DAY_SQL = (
+    f"(SELECT min(d) + CAST((max(d) - min(d)) // 2 AS INTEGER) FROM (SELECT "
+    f"{LOAD_DAY_SQL.format(c='_processing_date')} AS d FROM bronze_orders))")
+
+
+def _day_sql(day: str) -> str:
+    """A day given as ISO text, or already as a SQL date expression."""
+    return day if day.startswith("(") else f"DATE '{day}'"
+
+
 def _upto(day: str, key: str) -> str:
-    return f"WHERE {key} IS NOT NULL AND {LOAD_DAY_SQL.format(c='_processing_date')} <= DATE '{day}'"
+    return f"WHERE {key} IS NOT NULL AND {LOAD_DAY_SQL.format(c='_processing_date')} <= {_day_sql(day)}"
 
 
 def products_master_as_of_day(products: DataFrame, day) -> DataFrame:
@@ -158,7 +169,7 @@ def enriched_orders_as_of_day_sql(day: str) -> str:
     from ordergrain.plans.silver import ENRICHED_LINES_SQL
     sql = ENRICHED_LINES_SQL
     for table in ("bronze_orders", "bronze_customers", "bronze_products"):
-        upto = f"{LOAD_DAY_SQL.format(c='_processing_date')} <= DATE '{day}'"
+        upto = f"{LOAD_DAY_SQL.format(c='_processing_date')} <= {_day_sql(day)}"
         sql = sql.replace(f"FROM {table} ", f"FROM (SELECT * FROM {table} WHERE {upto}) ")
     return ("SELECT row_id, order_id, order_date, customer_id, product_id, profit, customer_name, "
             f"category, sub_category FROM ({sql})")
