@@ -128,11 +128,16 @@ def build_orders_day(store: TableStore, orders: DataFrame, day) -> int:
 
 
 def refresh_gold(store: TableStore) -> dict[str, int]:
-    """Replace the four gold tables from the whole silver enriched orders table."""
-    lines = store.read(ORDERS)
+    """Replace the four gold tables from the whole silver enriched orders table.
+
+    The silver table is scanned once: the four aggregates come out of one
+    grouping-sets aggregate, checkpointed (it holds only the gold rows) and
+    split into the four tables.
+    """
+    summary = reports.gold_summary(store.read(ORDERS)).checkpoint()
     counts = {}
-    for name, build in GOLD.items():
-        store.replace(name, build(lines))
+    for name in GOLD:
+        store.replace(name, reports.gold_from_summary(summary, name))
         counts[name] = store.count(name)
     return counts
 

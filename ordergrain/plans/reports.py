@@ -410,6 +410,42 @@ HEAVY_HITTER_CUSTOMERS_SQL = _with_lines(
     "HAVING count(*) / (SELECT count(*) FROM lines WHERE customer_id IS NOT NULL) >= 0.01")
 
 
+# ------------------------------------------------------ gold in one scan
+
+# Gold table -> (grouping id in the summary, key columns, profit column name).
+# The grouping id has one bit per summary key (year, category, sub_category,
+# customer_id), set when that key is not grouped.
+GOLD_SETS = {
+    "gold.profit_by_year": (0b0111, ["year"], "profit_by_year"),
+    "gold.profit_by_product_category": (0b1011, ["category"], "profit_by_category"),
+    "gold.profit_by_product_subcategory": (0b1101, ["sub_category"], "profit_by_sub_category"),
+    "gold.profit_by_customer": (0b1110, ["customer_id", "customer_name"], "profit_by_customer"),
+}
+
+
+def gold_summary(lines: DataFrame) -> DataFrame:
+    """All four gold aggregates from one scan of the lines, as grouping sets.
+
+    Each line is expanded once per set before the partial aggregate, so the
+    shuffle carries at most one row per group and map task; the result has one
+    row per gold row and ``_set`` telling which table it belongs to.
+    """
+    keyed = lines.select(F.year("order_date").alias("year"),
+                         fill_missing(F.col("category")).alias("category"),
+                         fill_missing(F.col("sub_category")).alias("sub_category"),
+                         "customer_id", "customer_name", "profit")
+    keys = ["year", "category", "sub_category", "customer_id"]
+    return keyed.groupingSets([[F.col(k)] for k in keys], *keys).agg(
+        F.grouping_id().alias("_set"), F.min("customer_name").alias("customer_name"),
+        profit_total("profit").alias("profit"))
+
+
+def gold_from_summary(summary: DataFrame, name: str) -> DataFrame:
+    """One gold table's rows out of :func:`gold_summary`."""
+    gid, cols, measure = GOLD_SETS[name]
+    return summary.where(F.col("_set") == gid).select(*cols, F.col("profit").alias(measure))
+
+
 # ------------------------------------------------------ gold reconciliation
 
 GOLD_PROFIT_COLUMNS = {

@@ -44,6 +44,11 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = dict(buckets or {})
+        if not spark.sparkContext.getCheckpointDir():
+            # Upserts checkpoint their input batch; without a session setting the
+            # store keeps those checkpoints beside its own tables.
+            configured = spark.conf.get("spark.checkpoint.dir", None)
+            spark.sparkContext.setCheckpointDir(configured or f"{self.root}/_checkpoints")
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
