@@ -313,3 +313,13 @@ def products_in_several_states(products: DataFrame, orders: DataFrame) -> DataFr
         "lines", F.coalesce(F.col("lines"), F.lit(0)))
     return out.select("product_id", "states", "has_null_state", "state_count", "lines",
                       (F.col("lines") * (F.col("state_count") - 1)).alias("extra_lines"))
+
+
+PRODUCTS_IN_SEVERAL_STATES_SQL = (
+    "WITH p AS (SELECT product_id, list_sort(list_distinct(list(state))) AS states, "
+    "bool_or(state IS NULL) AS has_null_state, count(DISTINCT state) + "
+    "CAST(bool_or(state IS NULL) AS BIGINT) AS state_count FROM bronze_products WHERE product_id IS "
+    "NOT NULL GROUP BY 1), l AS (SELECT product_id, count(*) AS lines FROM "
+    f"({CURRENT_LINES_SQL}) GROUP BY 1) SELECT p.product_id, states, has_null_state, state_count, "
+    "coalesce(lines, 0) AS lines, coalesce(lines, 0) * (state_count - 1) AS extra_lines "
+    "FROM p LEFT JOIN l ON p.product_id = l.product_id WHERE state_count >= 2")

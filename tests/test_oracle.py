@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ordergrain import jobs
-from ordergrain.plans import checks, masters, reports, silver
+from ordergrain.plans import checks, history, masters, reports, silver
 from tests.conftest import canon_rows, data_dir, duck_rows
 
 # name -> (job, reference SQL, or a builder taking the job's load day, row order matters)
@@ -39,6 +39,12 @@ CASES = {
     "order_totals": (jobs.order_totals, checks.ORDER_TOTALS_SQL, False),
     "late_arriving_lines": (jobs.late_arriving_lines, checks.LATE_ARRIVING_LINES_SQL, False),
     "orphan_order_lines": (jobs.orphan_order_lines, checks.ORPHAN_ORDER_LINES_SQL, False),
+    "products_in_several_states": (jobs.products_in_several_states,
+                                   checks.PRODUCTS_IN_SEVERAL_STATES_SQL, False),
+    "customer_attribute_changes": (jobs.customer_attribute_changes,
+                                   history.CUSTOMER_ATTRIBUTE_CHANGES_SQL, False),
+    "customer_history_scd2": (jobs.customer_history_scd2, history.CUSTOMER_HISTORY_SCD2_SQL, False),
+    "category_moves": (jobs.category_moves, history.CATEGORY_MOVES_SQL, False),
     "profit_by_country": (jobs.profit_by_country, reports.PROFIT_BY_COUNTRY_SQL, False),
     "profit_by_year_month": (jobs.profit_by_year_month, reports.PROFIT_BY_YEAR_MONTH_SQL, False),
     "profit_rollup_category_subcategory": (jobs.profit_rollup_category_subcategory,
