@@ -39,6 +39,16 @@ def round_total(c: Column) -> Column:
     return F.round(c, 2).cast(TOTAL_TYPE)
 
 
+def round_amount(c: Column, scale: int = 2) -> Column:
+    """Round half away from zero (``round``, not banker's ``bround``)."""
+    return F.round(c, scale)
+
+
+def order_year(c: Column) -> Column:
+    """Calendar year of an order date."""
+    return F.year(c)
+
+
 def profit_total(c: Column | str = "profit") -> Column:
     """Rounded sum of line profit; NULLs skipped, an all-NULL group gives NULL."""
     return round_total(F.sum(c))

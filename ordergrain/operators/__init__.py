@@ -2,6 +2,13 @@
 
 from ordergrain.operators.asof import as_of_join, resolve_versions
 from ordergrain.operators.dedup import latest_per_key, newest_first
+from ordergrain.operators.enrich import (
+    count_rejects,
+    enrich_with_customers,
+    enrich_with_products,
+    lookup_join,
+    stamp_processing_time,
+)
 from ordergrain.operators.quality import (
     any_null,
     drop_rejects,
@@ -12,6 +19,7 @@ from ordergrain.operators.quality import (
 from ordergrain.operators.ranking import global_position
 
 __all__ = [
-    "any_null", "as_of_join", "drop_rejects", "duplicate_groups", "global_position",
+    "any_null", "as_of_join", "count_rejects", "enrich_with_customers", "enrich_with_products",
+    "lookup_join", "stamp_processing_time", "drop_rejects", "duplicate_groups", "global_position",
     "latest_per_key", "newest_first", "null_key_rows", "resolve_versions", "split_rejects",
 ]

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ordergrain.functions.text import unquote_if_wrapped
 from ordergrain.functions.values import load_day
 from ordergrain.operators.dedup import latest_per_key
+from ordergrain.operators.enrich import enrich_with_customers, enrich_with_products
 from ordergrain.operators.quality import any_null
 from ordergrain.plans import reports
 from ordergrain.plans.silver import (
@@ -33,7 +34,6 @@ from ordergrain.plans.silver import (
     customers_master,
     label_categories,
     on_day,
-    one_product_row,
     products_master,
     run_time,
     silver_enriched_orders,
@@ -107,18 +107,16 @@ def build_products_day(store: TableStore, products: DataFrame, day) -> int:
 def build_orders_day(store: TableStore, orders: DataFrame, day) -> int:
     """Type day D's newest line per row_id, enrich from the current masters, upsert on row_id."""
     clean, rejects = _day_batch(store, orders, day, ["row_id"], "orders")
-    lines = type_order_values(latest_per_key(clean, ["row_id"]))
-    out = lines
+    out = type_order_values(latest_per_key(clean, ["row_id"]))
     cust = store.read(CUSTOMERS)
     if cust is not None:
-        out = out.join(cust.select("customer_id", "customer_name", "country"), "customer_id", "left")
+        out = enrich_with_customers(out, cust)
     else:
         out = out.withColumn("customer_name", F.lit(None).cast("string")) \
                  .withColumn("country", F.lit(None).cast("string"))
     prod = store.read(PRODUCTS)
     if prod is not None:
-        one = one_product_row(prod.drop(STAMP), stamp="_loaded_at")
-        out = out.join(one.select("product_id", "category", "sub_category"), "product_id", "left")
+        out = enrich_with_products(out, prod.drop(STAMP))
     else:
         out = out.withColumn("category", F.lit(None).cast("string")) \
                  .withColumn("sub_category", F.lit(None).cast("string"))
