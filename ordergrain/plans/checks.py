@@ -12,8 +12,8 @@ from ordergrain.operators.quality import any_null, drop_rejects
 from ordergrain.plans.silver import (
     CURRENT_LINES_SQL,
     LOAD_DAY_SQL,
-    _amount_sql,
-    _date_sql,
+    amount_sql,
+    date_sql,
     current_order_lines,
     on_day,
     type_order_values,
@@ -179,11 +179,11 @@ def unparseable_values_by_batch(orders: DataFrame) -> DataFrame:
 UNPARSEABLE_VALUES_BY_BATCH_SQL = (
     f"SELECT {_DAY} AS load_day, count(*) AS rows, "
     "count(*) FILTER (WHERE order_date IS NULL) AS null_order_date, "
-    f"count(*) FILTER (WHERE order_date IS NOT NULL AND ({_date_sql('order_date')}) IS NULL) AS bad_order_date, "
+    f"count(*) FILTER (WHERE order_date IS NOT NULL AND ({date_sql('order_date')}) IS NULL) AS bad_order_date, "
     "count(*) FILTER (WHERE ship_date IS NULL) AS null_ship_date, "
-    f"count(*) FILTER (WHERE ship_date IS NOT NULL AND ({_date_sql('ship_date')}) IS NULL) AS bad_ship_date, "
+    f"count(*) FILTER (WHERE ship_date IS NOT NULL AND ({date_sql('ship_date')}) IS NULL) AS bad_ship_date, "
     "count(*) FILTER (WHERE profit IS NULL) AS null_profit, "
-    f"count(*) FILTER (WHERE profit IS NOT NULL AND ({_amount_sql('profit')}) IS NULL) AS bad_profit "
+    f"count(*) FILTER (WHERE profit IS NOT NULL AND ({amount_sql('profit')}) IS NULL) AS bad_profit "
     "FROM bronze_orders GROUP BY 1")
 
 
@@ -206,8 +206,8 @@ PARSE_ORDER_VALUES_SQL = (
     f"SELECT row_id, od AS order_date, sd AS ship_date, CAST(year(od) AS INTEGER) AS order_year, "
     "pr AS profit, order_date IS NOT NULL AND od IS NULL AS bad_order_date, ship_date IS NOT NULL AND "
     "sd IS NULL AS bad_ship_date, profit IS NOT NULL AND pr IS NULL AS bad_profit FROM ("
-    f"SELECT *, {_date_sql('order_date')} AS od, {_date_sql('ship_date')} AS sd, "
-    f"{_amount_sql('profit')} AS pr FROM ({CURRENT_LINES_SQL}))")
+    f"SELECT *, {date_sql('order_date')} AS od, {date_sql('ship_date')} AS sd, "
+    f"{amount_sql('profit')} AS pr FROM ({CURRENT_LINES_SQL}))")
 
 
 def upsert_change_counts(orders: DataFrame) -> DataFrame:
@@ -248,8 +248,8 @@ def order_totals(orders: DataFrame) -> DataFrame:
 
 ORDER_TOTALS_SQL = (
     "SELECT *, profit < 0 AS has_loss FROM (SELECT order_id, min(customer_id) AS customer_id, "
-    f"min({_date_sql('order_date')}) AS order_date, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS "
-    f"quantity, CAST(round(sum({_amount_sql('profit')}), 2) AS DECIMAL(28,2)) AS profit FROM "
+    f"min({date_sql('order_date')}) AS order_date, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS "
+    f"quantity, CAST(round(sum({amount_sql('profit')}), 2) AS DECIMAL(28,2)) AS profit FROM "
     f"({CURRENT_LINES_SQL}) GROUP BY 1)")
 
 
@@ -270,7 +270,7 @@ def late_arriving_lines(orders: DataFrame) -> DataFrame:
 
 
 LATE_ARRIVING_LINES_SQL = (
-    f"WITH l AS (SELECT row_id, load_day, {_date_sql('order_date')} AS order_date FROM "
+    f"WITH l AS (SELECT row_id, load_day, {date_sql('order_date')} AS order_date FROM "
     f"({CURRENT_LINES_SQL})), d AS (SELECT load_day, max(order_date) AS m FROM l GROUP BY 1), "
     "w AS (SELECT load_day, max(m) OVER (ORDER BY load_day ROWS BETWEEN UNBOUNDED PRECEDING AND "
     "1 PRECEDING) AS watermark FROM d) SELECT l.row_id, l.load_day, l.order_date, w.watermark, "

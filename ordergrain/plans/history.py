@@ -114,12 +114,12 @@ def customer_duplicate_clusters(customers: DataFrame) -> DataFrame:
 # ------------------------------------------------------ reference SQL (DuckDB)
 
 def _history_sql():
-    from ordergrain.plans.silver import LOAD_DAY_SQL, _clean_name_sql, _phone_sql, _rest_order_sql
+    from ordergrain.plans.silver import LOAD_DAY_SQL, clean_name_sql, phone_sql, ordered_rest_sql
 
     day = LOAD_DAY_SQL.format(c="_processing_date")
     cust_states = (
         f"SELECT * EXCLUDE (rn) FROM (SELECT *, {day} AS load_day, row_number() OVER (PARTITION BY "
-        f"customer_id, {day} ORDER BY _processing_date DESC, {_rest_order_sql(TRACKED_CUSTOMER_COLUMNS)}"
+        f"customer_id, {day} ORDER BY _processing_date DESC, {ordered_rest_sql(TRACKED_CUSTOMER_COLUMNS)}"
         ") AS rn FROM bronze_customers WHERE customer_id IS NOT NULL) WHERE rn = 1")
     lags = ", ".join(f"lag({c}) OVER w AS p_{c}" for c in TRACKED_CUSTOMER_COLUMNS)
     names = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM p_{c} THEN '{c}' END"
@@ -129,8 +129,8 @@ def _history_sql():
         "lambda x: x IS NOT NULL) AS changed_columns FROM (SELECT *, lag(load_day) OVER w AS previous_day, "
         f"{lags} FROM ({cust_states}) WINDOW w AS (PARTITION BY customer_id ORDER BY load_day)) "
         "WHERE previous_day IS NOT NULL) WHERE len(changed_columns) > 0")
-    cleaned = (f"SELECT customer_id, load_day, {_clean_name_sql('customer_name')} AS customer_name, "
-               f"{_phone_sql('phone')} AS phone, email, address, segment, country, city, state, "
+    cleaned = (f"SELECT customer_id, load_day, {clean_name_sql('customer_name')} AS customer_name, "
+               f"{phone_sql('phone')} AS phone, email, address, segment, country, city, state, "
                f"postal_code, region FROM ({cust_states})")
     same = " AND ".join(f"lag({c}) OVER w IS NOT DISTINCT FROM {c}" for c in TRACKED_CUSTOMER_COLUMNS)
     scd2 = (
@@ -144,7 +144,7 @@ def _history_sql():
         f"SELECT product_id, load_day, coalesce(category, 'NA') AS c, coalesce(sub_category, 'NA') AS sc "
         f"FROM (SELECT *, {day} AS load_day, row_number() OVER (PARTITION BY product_id, {day} ORDER BY "
         "_processing_date DESC, state ASC NULLS LAST, "
-        f"{_rest_order_sql(['category', 'sub_category', 'product_name', 'price_per_product'])}) AS rn "
+        f"{ordered_rest_sql(['category', 'sub_category', 'product_name', 'price_per_product'])}) AS rn "
         "FROM bronze_products WHERE product_id IS NOT NULL) WHERE rn = 1")
     moves = (
         "SELECT product_id, load_day, oc AS old_category, osc AS old_sub_category, c AS new_category, "

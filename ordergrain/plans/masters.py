@@ -21,9 +21,9 @@ from ordergrain.operators.dedup import latest_per_key
 from ordergrain.plans.silver import (
     CURRENT_LINES_SQL,
     LOAD_DAY_SQL,
-    _clean_name_sql,
-    _phone_sql,
-    _rest_order_sql,
+    clean_name_sql,
+    phone_sql,
+    ordered_rest_sql,
     current_order_lines,
     customers_master,
     enriched_lines,
@@ -44,7 +44,7 @@ def clean_customer_names(customers: DataFrame) -> DataFrame:
 
 
 CLEAN_CUSTOMER_NAMES_SQL = (
-    f"SELECT raw_name, {_clean_name_sql('raw_name')} AS clean_name FROM "
+    f"SELECT raw_name, {clean_name_sql('raw_name')} AS clean_name FROM "
     "(SELECT DISTINCT customer_name AS raw_name FROM bronze_customers)")
 
 
@@ -55,7 +55,7 @@ def format_customer_phones(customers: DataFrame) -> DataFrame:
 
 
 FORMAT_CUSTOMER_PHONES_SQL = (
-    f"SELECT raw_phone, {_phone_sql('raw_phone')} AS phone_clean FROM "
+    f"SELECT raw_phone, {phone_sql('raw_phone')} AS phone_clean FROM "
     "(SELECT DISTINCT phone AS raw_phone FROM bronze_customers)")
 
 
@@ -82,7 +82,7 @@ def latest_customer_rows(customers: DataFrame) -> DataFrame:
 
 LATEST_CUSTOMER_ROWS_SQL = (
     "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY "
-    f"_processing_date DESC, {_rest_order_sql(CUSTOMER_VALUE_COLUMNS)}) AS rn FROM bronze_customers "
+    f"_processing_date DESC, {ordered_rest_sql(CUSTOMER_VALUE_COLUMNS)}) AS rn FROM bronze_customers "
     "WHERE customer_id IS NOT NULL) WHERE rn = 1")
 
 
@@ -97,7 +97,7 @@ LATEST_PRODUCT_ROWS_SQL = (
     "SELECT * EXCLUDE (rn), count(DISTINCT state) OVER (PARTITION BY product_id) AS states FROM ("
     "SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY _processing_date DESC, "
     "state ASC NULLS LAST, "
-    f"{_rest_order_sql(['category', 'sub_category', 'product_name', 'price_per_product'])}) AS rn "
+    f"{ordered_rest_sql(['category', 'sub_category', 'product_name', 'price_per_product'])}) AS rn "
     "FROM bronze_products WHERE product_id IS NOT NULL) QUALIFY rn = 1")
 
 
@@ -119,8 +119,8 @@ def customers_master_as_of_day(customers: DataFrame, day) -> DataFrame:
 
 
 def customers_master_as_of_day_sql(day: str) -> str:
-    return (f"SELECT customer_id, {_clean_name_sql('customer_name')} AS customer_name, "
-            f"{_phone_sql('phone')} AS phone, country, email, _processing_date AS as_of_load FROM ("
+    return (f"SELECT customer_id, {clean_name_sql('customer_name')} AS customer_name, "
+            f"{phone_sql('phone')} AS phone, country, email, _processing_date AS as_of_load FROM ("
             f"{LATEST_CUSTOMER_ROWS_SQL.replace('WHERE customer_id IS NOT NULL', _upto(day, 'customer_id'))})")
 
 
@@ -153,7 +153,7 @@ def products_master_as_of_day_sql(day: str) -> str:
     return (f"SELECT product_id, state, coalesce(category, 'NA') AS category, coalesce(sub_category, "
             f"'NA') AS sub_category, {name} AS product_name, price_per_product, _processing_date AS "
             "as_of_load FROM (SELECT *, row_number() OVER (PARTITION BY product_id, state ORDER BY "
-            f"_processing_date DESC, {_rest_order_sql(['category', 'sub_category', 'product_name', 'price_per_product'])}"
+            f"_processing_date DESC, {ordered_rest_sql(['category', 'sub_category', 'product_name', 'price_per_product'])}"
             f") AS rn FROM bronze_products {_upto(day, 'product_id')}) WHERE rn = 1")
 
 
@@ -191,7 +191,7 @@ def bad_phone_customers(customers: DataFrame) -> DataFrame:
 BAD_PHONE_CUSTOMERS_SQL = (
     f"SELECT customer_id, raw_phone, phone, CASE WHEN raw_phone IS NULL THEN 'missing' WHEN raw_phone = "
     "'#ERROR!' THEN 'error' WHEN length(raw_phone) < 10 THEN 'too_short' ELSE 'malformed' END AS problem "
-    f"FROM (SELECT customer_id, phone AS raw_phone, {_phone_sql('phone')} AS phone FROM "
+    f"FROM (SELECT customer_id, phone AS raw_phone, {phone_sql('phone')} AS phone FROM "
     f"({LATEST_CUSTOMER_ROWS_SQL})) WHERE phone IS NULL OR NOT regexp_full_match(phone, "
     "'[0-9]{3}-[0-9]{3}-[0-9]{4}')")
 
@@ -213,7 +213,7 @@ def enrich_orders_with_customers(orders: DataFrame, customers: DataFrame) -> Dat
 
 ENRICH_ORDERS_WITH_CUSTOMERS_SQL = (
     f"SELECT e.row_id, e.customer_id, m.customer_name, m.country, m.customer_id IS NOT NULL AS matched "
-    f"FROM ({CURRENT_LINES_SQL}) e LEFT JOIN (SELECT customer_id, {_clean_name_sql('customer_name')} AS "
+    f"FROM ({CURRENT_LINES_SQL}) e LEFT JOIN (SELECT customer_id, {clean_name_sql('customer_name')} AS "
     f"customer_name, country FROM ({LATEST_CUSTOMER_ROWS_SQL})) m ON e.customer_id = m.customer_id")
 
 

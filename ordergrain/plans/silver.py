@@ -189,24 +189,24 @@ def silver_enriched_orders(orders: DataFrame, customers: DataFrame, products: Da
 LOAD_DAY_SQL = "(DATE '1970-01-01' + CAST(floor(epoch_us({c}) / 86400000000) AS INTEGER))"
 
 
-def _date_sql(c: str) -> str:
+def date_sql(c: str) -> str:
     return (f"CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
             f"THEN CAST(try_strptime({c}, '%d/%m/%Y') AS DATE) END")
 
 
-def _amount_sql(c: str) -> str:
+def amount_sql(c: str) -> str:
     return (f"CASE WHEN regexp_full_match({c}, '-?[0-9]+(\\.[0-9]+)?') THEN CAST(round(TRY_CAST("
             f"regexp_extract({c}, '^(-?[0-9]+(\\.[0-9]{{1,3}})?)', 1) AS DECIMAL(38,3)), 2) "
             f"AS DECIMAL(18,2)) END")
 
 
-def _clean_name_sql(c: str) -> str:
+def clean_name_sql(c: str) -> str:
     ws = "[ \\t\\n\\r\\f\\v'']"
     return (f"coalesce(regexp_replace(regexp_replace(trim({c}, ' '), '[^a-zA-Z \\t\\n\\r\\f\\v'']', "
             f"'', 'g'), '{ws}{{2,}}|([a-z]){ws}([a-z])', '\\1\\2', 'g'), 'NA')")
 
 
-def _phone_sql(c: str) -> str:
+def phone_sql(c: str) -> str:
     digits = (f"regexp_replace(regexp_replace(regexp_replace({c}, 'x[0-9]+', '', 'g'), "
               f"'001[-.]', '', 'g'), '[^0-9]', '', 'g')")
     return (f"CASE WHEN {c} IS NULL OR {c} = '#ERROR!' OR length({c}) < 10 THEN NULL ELSE "
@@ -215,7 +215,7 @@ def _phone_sql(c: str) -> str:
             f"regexp_extract({digits}, '([0-9]{{4}})$', 1)) END")
 
 
-def _rest_order_sql(cols: list[str]) -> str:
+def ordered_rest_sql(cols: list[str]) -> str:
     return ", ".join(f"{c} ASC NULLS LAST" for c in cols)
 
 
@@ -223,7 +223,7 @@ CURRENT_LINES_SQL = f"""
 SELECT * EXCLUDE (rn), {LOAD_DAY_SQL.format(c='_processing_date')} AS load_day FROM (
   SELECT *, count(*) OVER (PARTITION BY row_id) AS loads,
          row_number() OVER (PARTITION BY row_id ORDER BY _processing_date DESC,
-           {_rest_order_sql(["order_id", "order_date", "ship_date", "ship_mode", "customer_id",
+           {ordered_rest_sql(["order_id", "order_date", "ship_date", "ship_mode", "customer_id",
                              "product_id", "quantity", "price", "discount", "profit"])}) AS rn
   FROM bronze_orders WHERE row_id IS NOT NULL) WHERE rn = 1
 """
@@ -231,16 +231,16 @@ SELECT * EXCLUDE (rn), {LOAD_DAY_SQL.format(c='_processing_date')} AS load_day F
 ENRICHED_LINES_SQL = f"""
 WITH e AS ({CURRENT_LINES_SQL}),
 typed AS (
-  SELECT row_id, order_id, {_date_sql('order_date')} AS order_date,
-         {_date_sql('ship_date')} AS ship_date, ship_mode, customer_id, product_id, quantity,
-         price, discount, {_amount_sql('profit')} AS profit, load_day
+  SELECT row_id, order_id, {date_sql('order_date')} AS order_date,
+         {date_sql('ship_date')} AS ship_date, ship_mode, customer_id, product_id, quantity,
+         price, discount, {amount_sql('profit')} AS profit, load_day
   FROM e),
 cust AS (
-  SELECT customer_id, day, {_clean_name_sql('customer_name')} AS customer_name, country FROM (
+  SELECT customer_id, day, {clean_name_sql('customer_name')} AS customer_name, country FROM (
     SELECT *, {LOAD_DAY_SQL.format(c='_processing_date')} AS day,
            row_number() OVER (PARTITION BY customer_id, {LOAD_DAY_SQL.format(c='_processing_date')}
              ORDER BY _processing_date DESC,
-             {_rest_order_sql(["customer_name", "email", "phone", "address", "segment", "country",
+             {ordered_rest_sql(["customer_name", "email", "phone", "address", "segment", "country",
                                "city", "state", "postal_code", "region"])}) AS rn
     FROM bronze_customers WHERE customer_id IS NOT NULL) WHERE rn = 1),
 prod AS (
@@ -249,7 +249,7 @@ prod AS (
     SELECT *, {LOAD_DAY_SQL.format(c='_processing_date')} AS day,
            row_number() OVER (PARTITION BY product_id, {LOAD_DAY_SQL.format(c='_processing_date')}
              ORDER BY _processing_date DESC, state ASC NULLS LAST,
-             {_rest_order_sql(["category", "sub_category", "product_name", "price_per_product"])}
+             {ordered_rest_sql(["category", "sub_category", "product_name", "price_per_product"])}
            ) AS rn
     FROM bronze_products WHERE product_id IS NOT NULL) WHERE rn = 1),
 with_cust AS (

@@ -107,7 +107,7 @@ def test_duplicate_clusters_match_union_find(spark):
     from ordergrain.plans import masters
 
     master = ("SELECT customer_id, lower(trim(email)) AS e, phone_c FROM (SELECT customer_id, email, "
-              f"{masters._phone_sql('phone')} AS phone_c FROM ({masters.LATEST_CUSTOMER_ROWS_SQL}))")
+              f"{masters.phone_sql('phone')} AS phone_c FROM ({masters.LATEST_CUSTOMER_ROWS_SQL}))")
     rows = duck_rows(data_dir(SCALE), master)
     parent = {r[0]: r[0] for r in rows}
 
