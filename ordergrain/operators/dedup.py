@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +33,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], stamp: str = STAMP,
     keys = list(keys)
     order = newest_first(df, keys, stamp, prefer)
     w = Window.partitionBy(*keys).orderBy(*order)
-    out = df.withColumn("_rank", F.row_number().over(w))
+    out = df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
     if count_as:
-        out = out.withColumn(count_as, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    return out.filter(F.col("_rank") == 1).drop("_rank")
+        # Counted by an aggregate (combined map-side), not a window, so a key
+        # with very many rows never gathers them in one task.
+        counts = df.groupBy(*[F.col(k).alias(f"_c_{k}") for k in keys]).agg(
+            F.count(F.lit(1)).alias(count_as))
+        cond = reduce(lambda a, b: a & b,
+                      [F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in keys])
+        out = out.join(counts, cond).drop(*[f"_c_{k}" for k in keys])
+    return out

@@ -72,15 +72,21 @@ def _as_date(day) -> dt.date:
 def _day_batch(store: TableStore, bronze: DataFrame, day, keys: list[str], entity: str):
     """The day's bronze rows split into (clean rows, reject count).
 
-    Rejects are written aside to ``quarantine.<entity>_rejects`` for that day
-    (overwriting only the day's partition, so a re-run does not duplicate
-    them); the count comes from an observation of that same write.
+    Rejects are kept aside in ``quarantine.<entity>_rejects`` with their load
+    day.  The day's rejects replace any earlier ones of the same day in a new
+    version of that table, so a re-run does not duplicate them; the count comes
+    from an observation of that same write.
     """
     batch = on_day(bronze, day)
-    rejects = batch.filter(any_null(keys))
+    d = _as_date(day)
+    rejects = batch.filter(any_null(keys)).withColumn("load_day", F.lit(d))
     obs = Observation(f"{entity}_rejects")
-    folder = f"{store.folder('quarantine.' + entity + '_rejects')}/load_day={_as_date(day).isoformat()}"
-    rejects.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(folder)
+    counted = rejects.observe(obs, F.count(F.lit(1)).alias("n"))
+    name = f"quarantine.{entity}_rejects"
+    earlier = store.read(name)
+    if earlier is not None:
+        counted = earlier.where(F.col("load_day") != F.lit(d)).unionByName(counted)
+    store.replace(name, counted)
     return batch.filter(~any_null(keys)), int(obs.get["n"])
 
 
