@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordergrain.functions.text import unquote_if_wrapped
@@ -72,46 +72,46 @@ def _as_date(day) -> dt.date:
 def _day_batch(store: TableStore, bronze: DataFrame, day, keys: list[str], entity: str):
     """The day's bronze rows split into (clean rows, reject count).
 
-    Rejects are kept aside in ``quarantine.<entity>_rejects`` with their load
-    day.  The day's rejects replace any earlier ones of the same day in a new
-    version of that table, so a re-run does not duplicate them; the count comes
-    from an observation of that same write.
+    Rejects are kept aside in ``quarantine.<entity>_rejects``, one versioned
+    part per load day, so a re-run of the day writes a new version of that
+    day's part only.  The count is observed during that write.
     """
     batch = on_day(bronze, day)
     d = _as_date(day)
     rejects = batch.filter(any_null(keys)).withColumn("load_day", F.lit(d))
-    obs = Observation(f"{entity}_rejects")
-    counted = rejects.observe(obs, F.count(F.lit(1)).alias("n"))
-    name = f"quarantine.{entity}_rejects"
-    earlier = store.read(name)
-    if earlier is not None:
-        counted = earlier.where(F.col("load_day") != F.lit(d)).unionByName(counted)
-    store.replace(name, counted)
-    return batch.filter(~any_null(keys)), int(obs.get["n"])
-
-
-def build_customers_day(store: TableStore, customers: DataFrame, day) -> int:
-    """Upsert day D's newest row per customer (names and phones cleaned); returns rejects."""
+    n = store.replace_part(f"quarantine.{entity}_rejects", f"load_day={d.isoformat()}", rejects)
+    return batch.filter(~any_null(keys)), n
+
+
+def build_customers_day(store: TableStore, customers: DataFrame, day) -> tuple[int, int]:
+    """Upsert day D's newest row per customer (names and phones cleaned).
+
+    Returns (rows in the master after the upsert, rejected rows of the day).
+    """
     clean, rejects = _day_batch(store, customers, day, ["customer_id"], "customers")
     latest = latest_per_key(clean, ["customer_id"])
     src = clean_customers(latest).withColumnRenamed(STAMP, "_loaded_at").withColumn(STAMP, run_time())
-    store.upsert(CUSTOMERS, src, ["customer_id"], null_safe=False)
-    return rejects
+    return store.upsert(CUSTOMERS, src, ["customer_id"], null_safe=False), rejects
 
 
-def build_products_day(store: TableStore, products: DataFrame, day) -> int:
-    """Upsert day D's newest row per (product_id, state), NULL state a key value."""
+def build_products_day(store: TableStore, products: DataFrame, day) -> tuple[int, int]:
+    """Upsert day D's newest row per (product_id, state), NULL state a key value.
+
+    Returns (rows in the master after the upsert, rejected rows of the day).
+    """
     clean, rejects = _day_batch(store, products, day, ["product_id"], "products")
     latest = latest_per_key(clean, ["product_id", "state"])
     src = (label_categories(latest)
            .withColumn("product_name", unquote_if_wrapped(F.col("product_name")))
            .withColumnRenamed(STAMP, "_loaded_at").withColumn(STAMP, run_time()))
-    store.upsert(PRODUCTS, src, ["product_id", "state"])
-    return rejects
+    return store.upsert(PRODUCTS, src, ["product_id", "state"]), rejects
 
 
-def build_orders_day(store: TableStore, orders: DataFrame, day) -> int:
-    """Type day D's newest line per row_id, enrich from the current masters, upsert on row_id."""
+def build_orders_day(store: TableStore, orders: DataFrame, day) -> tuple[int, int]:
+    """Type day D's newest line per row_id, enrich from the current masters, upsert on row_id.
+
+    Returns (rows in silver enriched orders after the upsert, rejected rows of the day).
+    """
     clean, rejects = _day_batch(store, orders, day, ["row_id"], "orders")
     out = type_order_values(latest_per_key(clean, ["row_id"]))
     cust = store.read(CUSTOMERS)
@@ -127,8 +127,7 @@ def build_orders_day(store: TableStore, orders: DataFrame, day) -> int:
         out = out.withColumn("category", F.lit(None).cast("string")) \
                  .withColumn("sub_category", F.lit(None).cast("string"))
     src = out.select(*ENRICHED_COLUMNS, run_time().alias(STAMP))
-    store.upsert(ORDERS, src, ["row_id"], null_safe=False)
-    return rejects
+    return store.upsert(ORDERS, src, ["row_id"], null_safe=False), rejects
 
 
 def refresh_gold(store: TableStore) -> dict[str, int]:
@@ -139,11 +138,7 @@ def refresh_gold(store: TableStore) -> dict[str, int]:
     split into the four tables.
     """
     summary = reports.gold_summary(store.read(ORDERS)).checkpoint()
-    counts = {}
-    for name in GOLD:
-        store.replace(name, reports.gold_from_summary(summary, name))
-        counts[name] = store.count(name)
-    return counts
+    return {name: store.replace(name, reports.gold_from_summary(summary, name)) for name in GOLD}
 
 
 def run_daily_batch(store: TableStore, bronze: dict[str, DataFrame], day) -> list[tuple]:
@@ -152,12 +147,12 @@ def run_daily_batch(store: TableStore, bronze: dict[str, DataFrame], day) -> lis
     for name, paths in incomplete.items():
         if paths:
             log.warning("ignoring %d uncommitted write(s) of %s: %s", len(paths), name, paths)
-    rejects = {
+    silver = {
         CUSTOMERS: build_customers_day(store, bronze["bronze_customers"], day),
         PRODUCTS: build_products_day(store, bronze["bronze_products"], day),
         ORDERS: build_orders_day(store, bronze["bronze_orders"], day),
     }
-    rows = [(name, store.count(name), rejects[name]) for name in SILVER_ORDER]
+    rows = [(name, *silver[name]) for name in SILVER_ORDER]
     gold = refresh_gold(store)
     rows += [(name, n, 0) for name, n in gold.items()]
     return rows

@@ -20,10 +20,11 @@ would apply touched files only.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v(\d{6})$")
@@ -106,15 +107,48 @@ class TableStore:
         return 0 if df is None else df.count()
 
     # ---------------------------------------------------------------- writes
-    def replace(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as the table's next version, then point the catalog at it."""
+    def replace(self, name: str, df: DataFrame) -> int:
+        """Write ``df`` as the table's next version, point the catalog at it; return its rows.
+
+        The row count is observed during the write itself, so no second job
+        reads the new version back to count it.
+        """
         path = self.next_version_path(name)
+        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if name in self.buckets:
-            self._write_bucketed(name, df, path)
+            self._write_bucketed(name, counted, path)
         else:
-            df.write.mode("errorifexists").parquet(path)
+            counted.write.mode("errorifexists").parquet(path)
         self.register(name, path)
-        return path
+        return int(obs.get["rows"])
+
+    def replace_part(self, name: str, part: str, df: DataFrame) -> int:
+        """Write a new version of one part of a table (such as one load day); return its rows.
+
+        Parts live in ``<table folder>/<part>/vNNNNNN`` and are versioned like
+        tables, so re-writing a part never touches the other parts and never
+        deletes the earlier version.  Parts are not registered in the catalog;
+        :meth:`read_parts` reads the newest committed version of each.
+        """
+        sub = f"{name}.{part}"
+        path = self.next_version_path(sub)
+        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        return int(obs.get["rows"])
+
+    def read_parts(self, name: str) -> DataFrame | None:
+        """The newest committed version of every part of ``name``, as one DataFrame."""
+        base = self.folder(name)
+        if not self._exists(base):
+            return None
+        paths = []
+        for status in self._fs.listStatus(self._Path(base)):
+            if status.isDirectory():
+                current = self.current_path(f"{name}.{status.getPath().getName()}")
+                if current:
+                    paths.append(current)
+        return self.spark.read.parquet(*paths) if paths else None
 
     def _write_bucketed(self, name: str, df: DataFrame, path: str) -> None:
         """Write one version with the table's bucketing, through a short-lived catalog entry.
@@ -132,13 +166,14 @@ class TableStore:
         self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
 
     def upsert(self, name: str, source: DataFrame, keys: Sequence[str],
-               null_safe: bool = True) -> str:
+               null_safe: bool = True) -> int:
         """Replace rows whose keys match ``source``, insert the rest; nothing is deleted.
 
         With ``null_safe`` a NULL key matches NULL.  Keys that are never NULL
         (``null_safe=False``) allow a plain equi-join, which a table bucketed
         on those keys runs without shuffling the stored rows.  ``source`` must
         hold one row per key; the first load of a table is a plain write.
+        Returns the table's rows after the upsert.
         """
         target = self.read(name)
         if target is None:
