@@ -286,8 +286,9 @@ def backfill_all_batches(spark, folder, store: TableStore | None = None):
 
 
 def _published(spark, folder) -> TableStore:
+    """A store holding silver enriched orders built in one pass (the input of gold)."""
     store = new_store(spark)
-    daily.publish_silver(store, _b(spark, folder))
+    daily.publish_silver(store, _b(spark, folder), tables=(daily.ORDERS,))
     return store
 
 

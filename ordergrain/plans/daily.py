@@ -187,9 +187,12 @@ def rerun_batch(store: TableStore, bronze: dict[str, DataFrame], day) -> list[tu
     return run_daily_batch(store, bronze, day)
 
 
-def publish_silver(store: TableStore, bronze: dict[str, DataFrame]) -> None:
-    """Write the final silver tables in one pass over all bronze loads, then gold."""
+def publish_silver(store: TableStore, bronze: dict[str, DataFrame],
+                   tables: tuple[str, ...] = (CUSTOMERS, PRODUCTS, ORDERS)) -> None:
+    """Write the final silver tables (all three by default) in one pass over all bronze loads."""
     o, c, p = bronze["bronze_orders"], bronze["bronze_customers"], bronze["bronze_products"]
-    store.replace(CUSTOMERS, customers_master(c).withColumn(STAMP, run_time()))
-    store.replace(PRODUCTS, products_master(p).withColumn(STAMP, run_time()))
-    store.replace(ORDERS, silver_enriched_orders(o, c, p))
+    build = {CUSTOMERS: lambda: customers_master(c).withColumn(STAMP, run_time()),
+             PRODUCTS: lambda: products_master(p).withColumn(STAMP, run_time()),
+             ORDERS: lambda: silver_enriched_orders(o, c, p)}
+    for name in tables:
+        store.replace(name, build[name]())
