@@ -23,12 +23,15 @@ def newest_first(df: DataFrame, keys: Sequence[str], stamp: str = STAMP,
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], stamp: str = STAMP,
-                   prefer: Sequence[str] = (), count_as: str | None = None) -> DataFrame:
+                   prefer: Sequence[str] = (), count_as: str | None = None,
+                   keys_never_null: bool = False) -> DataFrame:
     """One row per key: the newest by ``stamp``; ties by ``prefer`` then all other columns.
 
     Planned as ``row_number() = 1`` over a window on the keys, which Spark turns
     into a partial top-1 before the shuffle, so a key loaded many times sends
-    one row per map task.  ``count_as`` adds the number of input rows per key.
+    one row per map task.  ``count_as`` adds the number of input rows per key;
+    ``keys_never_null`` (the caller has filtered NULL keys out) lets that count
+    join by plain equality and reuse the keys' hash partitioning.
     """
     keys = list(keys)
     order = newest_first(df, keys, stamp, prefer)
@@ -37,6 +40,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], stamp: str = STAMP,
     if count_as:
         # Counted by an aggregate (combined map-side), not a window, so a key
         # with very many rows never gathers them in one task.
+        if keys_never_null:
+            # Keys known to be non-NULL join by plain equality, so both sides
+            # keep the hash partitioning on the keys and no extra shuffle runs.
+            counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_as))
+            return out.join(counts, keys).select(*df.columns, count_as)
         counts = df.groupBy(*[F.col(k).alias(f"_c_{k}") for k in keys]).agg(
             F.count(F.lit(1)).alias(count_as))
         cond = reduce(lambda a, b: a & b,

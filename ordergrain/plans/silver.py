@@ -75,7 +75,7 @@ def current_order_lines(orders: DataFrame, count_as: str | None = None) -> DataF
     NULLs last.  Adds ``load_day``, the UTC day of the chosen load.
     """
     lines = latest_per_key(orders.filter(F.col("row_id").isNotNull()), ["row_id"],
-                           count_as=count_as)
+                           count_as=count_as, keys_never_null=True)
     return with_load_day(lines)
 
 
