@@ -38,59 +38,72 @@ def default_day(spark: SparkSession, folder: str):
 # ------------------------------------------------------------- silver views
 
 def enriched_order_lines(spark, folder):
+    """Silver enriched order lines after all load days, computed in one pass."""
     return _lines(spark, folder)
 
 
 def latest_customer_rows(spark, folder):
+    """The newest raw bronze row per customer id, uncleaned."""
     return masters.latest_customer_rows(src.bronze_customers(spark, folder))
 
 
 def latest_product_rows(spark, folder):
+    """One current raw row per product id and how many states it was listed in."""
     return masters.latest_product_rows(src.bronze_products(spark, folder))
 
 
 def latest_order_lines(spark, folder):
+    """The newest raw bronze row per order line id and how many times it was loaded."""
     return masters.latest_order_lines(src.bronze_orders(spark, folder))
 
 
 def clean_customer_names(spark, folder):
+    """Every distinct raw customer name with its cleaned form."""
     return masters.clean_customer_names(src.bronze_customers(spark, folder))
 
 
 def format_customer_phones(spark, folder):
+    """Every distinct raw phone with its NNN-NNN-NNNN form, or NULL."""
     return masters.format_customer_phones(src.bronze_customers(spark, folder))
 
 
 def unquote_product_names(spark, folder):
+    """Every distinct raw product name, unquoted always and as the master does."""
     return masters.unquote_product_names(src.bronze_products(spark, folder))
 
 
 def customers_master_as_of_day(spark, folder, day=None):
+    """The customers master as it stood after a load day (default: mid-way)."""
     return masters.customers_master_as_of_day(src.bronze_customers(spark, folder),
                                               day or default_day(spark, folder))
 
 
 def products_master_as_of_day(spark, folder, day=None):
+    """The products master as it stood after a load day (default: mid-way)."""
     return masters.products_master_as_of_day(src.bronze_products(spark, folder),
                                              day or default_day(spark, folder))
 
 
 def enriched_orders_as_of_day(spark, folder, day=None):
+    """Silver enriched orders as they stood after a load day (default: mid-way)."""
     b = _b(spark, folder)
     return masters.enriched_orders_as_of_day(b["bronze_orders"], b["bronze_customers"],
                                              b["bronze_products"], day or default_day(spark, folder))
 
 
 def bad_phone_customers(spark, folder):
+    """Master customers whose phone is not a complete NNN-NNN-NNNN number, with the reason."""
     return masters.bad_phone_customers(src.bronze_customers(spark, folder))
 
 
 def enrich_orders_with_customers(spark, folder):
+    """Current lines with the final master's customer name and country."""
     return masters.enrich_orders_with_customers(src.bronze_orders(spark, folder),
                                                 src.bronze_customers(spark, folder))
 
 
 def enrich_orders_with_products(spark, folder):
+    """Current lines with category and sub-category, one row per line."""
     return masters.enrich_orders_with_products(src.bronze_orders(spark, folder),
                                                src.bronze_products(spark, folder))
 
@@ -98,52 +111,64 @@ def enrich_orders_with_products(spark, folder):
 # ---------------------------------------------------------------- checks
 
 def null_key_rejects(spark, folder):
+    """Every bronze row rejected for a NULL key, as JSON with its table and load day."""
     return checks.null_key_rejects(_b(spark, folder))
 
 
 def reject_counts_by_batch(spark, folder):
+    """Per bronze table and load day: rows, NULL-key rejects and distinct kept rows."""
     return checks.reject_counts_by_batch(_b(spark, folder))
 
 
 def drop_rejects_distinct(spark, folder, day=None):
+    """One load day of bronze orders without NULL-key rows and exact copies."""
     return checks.drop_rejects_distinct(src.bronze_orders(spark, folder),
                                         day or default_day(spark, folder))
 
 
 def data_quality_summary(spark, folder):
+    """One health row per bronze table."""
     return checks.data_quality_summary(_b(spark, folder))
 
 
 def exact_duplicate_loads(spark, folder):
+    """Per bronze table and load day, groups of fully identical rows."""
     return checks.exact_duplicate_loads(_b(spark, folder))
 
 
 def unparseable_values_by_batch(spark, folder):
+    """Per load day, NULL and unparseable dates and profits in raw orders."""
     return checks.unparseable_values_by_batch(src.bronze_orders(spark, folder))
 
 
 def parse_order_values(spark, folder):
+    """Current lines typed, with flags for values that do not parse."""
     return checks.parse_order_values(src.bronze_orders(spark, folder))
 
 
 def upsert_change_counts(spark, folder):
+    """Per load day, lines the daily upsert inserts, updates and rejects."""
     return checks.upsert_change_counts(src.bronze_orders(spark, folder))
 
 
 def order_totals(spark, folder):
+    """Per order id: lines, quantity, profit, customer and first order date."""
     return checks.order_totals(src.bronze_orders(spark, folder))
 
 
 def late_arriving_lines(spark, folder):
+    """Current lines older than the newest order date loaded on earlier days."""
     return checks.late_arriving_lines(src.bronze_orders(spark, folder))
 
 
 def orphan_order_lines(spark, folder):
+    """Current lines whose customer or product id is unknown to bronze."""
     b = _b(spark, folder)
     return checks.orphan_order_lines(b["bronze_orders"], b["bronze_customers"], b["bronze_products"])
 
 
 def products_in_several_states(spark, folder):
+    """Products listed in several states and the lines a naive join repeats."""
     return checks.products_in_several_states(src.bronze_products(spark, folder),
                                              src.bronze_orders(spark, folder))
 
@@ -151,78 +176,97 @@ def products_in_several_states(spark, folder):
 # --------------------------------------------------------------- reports
 
 def profit_by_country(spark, folder):
+    """Lines, customers and profit per customer country."""
     return reports.profit_by_country(_lines(spark, folder))
 
 
 def profit_by_year_month(spark, folder):
+    """Lines, orders and profit per calendar month of the order date."""
     return reports.profit_by_year_month(_lines(spark, folder))
 
 
 def profit_rollup_category_subcategory(spark, folder):
+    """Profit per category and sub-category with subtotals and a total."""
     return reports.profit_rollup_category_subcategory(_lines(spark, folder))
 
 
 def top_customers_per_year(spark, folder):
+    """The ten most profitable customers of each order year."""
     return reports.top_customers_per_year(_lines(spark, folder))
 
 
 def loss_making_products(spark, folder):
+    """Products with negative total profit, worst first."""
     return reports.loss_making_products(_lines(spark, folder))
 
 
 def customer_cumulative_profit(spark, folder):
+    """Per customer and month: the month's profit and the running total."""
     return reports.customer_cumulative_profit(_lines(spark, folder))
 
 
 def category_profit_yoy(spark, folder):
+    """Year-over-year profit change per category."""
     return reports.category_profit_yoy(_lines(spark, folder))
 
 
 def category_share_by_year(spark, folder):
+    """Each category's share of its year's profit."""
     return reports.category_share_by_year(_lines(spark, folder))
 
 
 def ship_delay_by_mode(spark, folder):
+    """Shipping delay statistics per ship mode and order year."""
     return reports.ship_delay_by_mode(_lines(spark, folder))
 
 
 def customer_order_activity(spark, folder):
+    """Per customer: first and last order, orders, lines, years and profit."""
     return reports.customer_order_activity(_lines(spark, folder))
 
 
 def monthly_profit_rolling_average(spark, folder):
+    """Monthly profit over the whole date range with a 3-month trailing mean."""
     return reports.monthly_profit_rolling_average(_lines(spark, folder))
 
 
 def profit_by_hot_and_other_customers(spark, folder):
+    """Per year, the busiest customer against all other lines (skew check)."""
     return reports.profit_by_hot_and_other_customers(_lines(spark, folder))
 
 
 def approx_distinct_customers_by_year(spark, folder):
+    """Distinct customers per order year by HyperLogLog++."""
     return reports.approx_distinct_customers_by_year(_lines(spark, folder))
 
 
 def approx_profit_quantiles_by_category(spark, folder):
+    """Approximate profit quartiles and 95th percentile per category."""
     return reports.approx_profit_quantiles_by_category(_lines(spark, folder))
 
 
 def sample_order_lines_by_year(spark, folder, seed: int = 42):
+    """A reproducible 1% sample of lines within each order year."""
     return reports.sample_order_lines_by_year(_lines(spark, folder), seed)
 
 
 def heavy_hitter_customers(spark, folder):
+    """Customers holding at least 1% of the lines."""
     return reports.heavy_hitter_customers(_lines(spark, folder))
 
 
 def report_profit_by_year_category(spark, folder):
+    """Profit per order year and category from silver, sorted."""
     return reports.profit_by_year_category(_lines(spark, folder))
 
 
 def report_profit_by_year_customer(spark, folder):
+    """Profit per order year and customer from silver, sorted."""
     return reports.profit_by_year_customer(_lines(spark, folder))
 
 
 def gold_reconciliation(spark, folder):
+    """Each gold table's profit total against the silver total."""
     lines = _lines(spark, folder)
     return reports.gold_reconciliation(reports.gold_tables(lines), lines)
 
@@ -299,18 +343,22 @@ def _refresh(spark, folder, name):
 
 
 def refresh_profit_by_year(spark, folder):
+    """Publish silver, refresh gold; return gold.profit_by_year."""
     return _refresh(spark, folder, "gold.profit_by_year")
 
 
 def refresh_profit_by_category(spark, folder):
+    """Publish silver, refresh gold; return gold.profit_by_product_category."""
     return _refresh(spark, folder, "gold.profit_by_product_category")
 
 
 def refresh_profit_by_subcategory(spark, folder):
+    """Publish silver, refresh gold; return gold.profit_by_product_subcategory."""
     return _refresh(spark, folder, "gold.profit_by_product_subcategory")
 
 
 def refresh_profit_by_customer(spark, folder):
+    """Publish silver, refresh gold; return gold.profit_by_customer."""
     return _refresh(spark, folder, "gold.profit_by_customer")
 
 
@@ -331,18 +379,22 @@ def _landing(spark, folder):
 
 
 def parse_order_documents(spark, folder):
+    """Every object of every order JSON file with its path and position."""
     return landing.parse_order_documents(_landing(spark, folder))
 
 
 def parse_product_csv(spark, folder):
+    """Every record of every product CSV file with its path and record number."""
     return landing.parse_product_csv(_landing(spark, folder))
 
 
 def decode_customer_workbooks(spark, folder):
+    """Every non-empty cell of every customer workbook's first sheet."""
     return landing.workbook_cells(_landing(spark, folder))
 
 
 def normalize_landing_headers(spark, folder):
+    """Every distinct landing-file header with its normalised name and collisions."""
     return ingest.normalize_landing_headers(_landing(spark, folder))
 
 
@@ -360,18 +412,22 @@ def _ingest(spark, folder, entity, load_time=None):
 
 
 def ingest_orders_bronze(spark, folder, load_time=None):
+    """Load the order JSON files into bronze.orders at load time T."""
     return _ingest(spark, folder, "orders", load_time)
 
 
 def ingest_products_bronze(spark, folder, load_time=None):
+    """Load the product CSV files into bronze.products at load time T."""
     return _ingest(spark, folder, "products", load_time)
 
 
 def ingest_customers_bronze(spark, folder, load_time=None):
+    """Load the customer workbooks into bronze.customers at load time T."""
     return _ingest(spark, folder, "customers", load_time)
 
 
 def reprocess_ingest_idempotence(spark, folder):
+    """Load every file twice and show bronze doubling while silver stays the same."""
     lf = _landing(spark, folder)
     first = ingest.default_load_time(lf)
     rows = ingest.reprocess_ingest_idempotence(new_store(spark), lf, first,
@@ -383,18 +439,22 @@ def reprocess_ingest_idempotence(spark, folder):
 # ----------------------------------------------------------------- history
 
 def customer_attribute_changes(spark, folder):
+    """Per customer and load day, the raw attributes that changed."""
     return history.customer_attribute_changes(src.bronze_customers(spark, folder))
 
 
 def customer_history_scd2(spark, folder):
+    """Type-2 history of customers with validity days."""
     return history.customer_history_scd2(src.bronze_customers(spark, folder))
 
 
 def category_moves(spark, folder):
+    """Products whose category or sub-category changed between load days."""
     return history.category_moves(src.bronze_products(spark, folder))
 
 
 def customer_duplicate_clusters(spark, folder):
+    """Customers linked through a shared phone or email, as clusters."""
     return history.customer_duplicate_clusters(src.bronze_customers(spark, folder))
 
 
@@ -407,4 +467,5 @@ def predict_loss_lines(spark, folder):
 
 
 def forecast_monthly_profit(spark, folder):
+    """Next three months of profit per category from trend and season."""
     return models.forecast_monthly_profit(_lines(spark, folder))
