@@ -138,3 +138,23 @@ def test_duplicate_clusters_match_union_find(spark):
     got = {r.customer_id: (r.cluster_id, r.cluster_size)
            for r in jobs.customer_duplicate_clusters(spark, data_dir(SCALE)).collect()}
     assert want and got == want
+
+
+def test_forecast_extends_an_exact_trend(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    rows = []
+    for t in range(24):
+        day = dt.date(2014 + t // 12, t % 12 + 1, 15)
+        for cat, base, slope in (("Furniture", 100, 10), (None, -50, -2)):
+            # two lines per month whose sum follows base + slope * t (made-up history)
+            half = Decimal(base + slope * t) / 2
+            rows += [(day, cat, half), (day, cat, half)]
+    lines = spark.createDataFrame(rows, "order_date date, category string, profit decimal(18,2)")
+    got = {(r.category, r.month): r.forecast_profit
+           for r in models.forecast_monthly_profit(lines, horizon=3).collect()}
+    for cat, base, slope in (("Furniture", 100, 10), ("NA", -50, -2)):
+        for h in range(3):
+            month = dt.date(2016, h + 1, 1)
+            assert abs(got[(cat, month)] - (base + slope * (24 + h))) < 1e-6
