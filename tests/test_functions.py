@@ -1,4 +1,7 @@
-"""Cleaner and parser vectors: the known examples and edge cases, row by row."""
+"""Cleaner and parser vectors: the known examples and edge cases, row by row.
+
+All names and phone numbers below are made up for the test.
+"""
 
 from __future__ import annotations
 
