@@ -13,9 +13,9 @@ from ordergrain.plans.silver import (
     CURRENT_LINES_SQL,
     LOAD_DAY_SQL,
     amount_sql,
-    date_sql,
     current_order_lines,
-    on_day,
+    date_sql,
+    select_batch,
     type_order_values,
 )
 from ordergrain.sources.bronze import (
@@ -89,7 +89,7 @@ def reject_counts_by_batch_sql() -> str:
 
 def drop_rejects_distinct(orders: DataFrame, day) -> DataFrame:
     """One load day of bronze orders without NULL-key rows, identical rows collapsed."""
-    return drop_rejects(on_day(orders, day), ["row_id"])
+    return drop_rejects(select_batch(orders, day), ["row_id"])
 
 
 def drop_rejects_distinct_sql(day: str) -> str:

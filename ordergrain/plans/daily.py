@@ -33,9 +33,9 @@ from ordergrain.plans.silver import (
     clean_customers,
     customers_master,
     label_categories,
-    on_day,
     products_master,
     run_time,
+    select_batch,
     silver_enriched_orders,
     type_order_values,
 )
@@ -76,7 +76,7 @@ def _day_batch(store: TableStore, bronze: DataFrame, day, keys: list[str], entit
     part per load day, so a re-run of the day writes a new version of that
     day's part only.  The count is observed during that write.
     """
-    batch = on_day(bronze, day)
+    batch = select_batch(bronze, day)
     d = _as_date(day)
     rejects = batch.filter(any_null(keys)).withColumn("load_day", F.lit(d))
     n = store.replace_part(f"quarantine.{entity}_rejects", f"load_day={d.isoformat()}", rejects)

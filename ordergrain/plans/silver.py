@@ -58,8 +58,13 @@ def up_to_day(df: DataFrame, day: dt.date | str | None) -> DataFrame:
     return df.filter(F.col(STAMP) < F.lit(end))
 
 
-def on_day(df: DataFrame, day: dt.date | str) -> DataFrame:
-    """Rows loaded on one UTC day, as a pushed-down timestamp range."""
+def select_batch(df: DataFrame, day: dt.date | str) -> DataFrame:
+    """The batch of one load day: rows loaded on that UTC day.
+
+    Written as a timestamp range on ``_processing_date`` so the filter is
+    pushed into the Parquet scan (and prunes partitions of a day-partitioned
+    bronze table).
+    """
     d = dt.date.fromisoformat(day) if isinstance(day, str) else day
     start = dt.datetime.combine(d, dt.time(), tzinfo=dt.timezone.utc)
     end = start + dt.timedelta(days=1)
