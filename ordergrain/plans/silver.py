@@ -27,6 +27,8 @@ from ordergrain.operators.asof import resolve_versions
 from ordergrain.operators.dedup import latest_per_key
 
 STAMP = "_processing_date"
+# Partition column of bronze tables written by the loads (UTC load day).
+LOAD_DAY_PARTITION = "_load_day"
 
 ENRICHED_COLUMNS = ["row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id",
                     "product_id", "quantity", "price", "discount", "profit", "customer_name",
@@ -68,7 +70,11 @@ def select_batch(df: DataFrame, day: dt.date | str) -> DataFrame:
     d = dt.date.fromisoformat(day) if isinstance(day, str) else day
     start = dt.datetime.combine(d, dt.time(), tzinfo=dt.timezone.utc)
     end = start + dt.timedelta(days=1)
-    return df.filter((F.col(STAMP) >= F.lit(start)) & (F.col(STAMP) < F.lit(end)))
+    cond = (F.col(STAMP) >= F.lit(start)) & (F.col(STAMP) < F.lit(end))
+    if LOAD_DAY_PARTITION in df.columns:
+        # A bronze table partitioned by load day: read only that day's folder.
+        return df.filter(cond & (F.col(LOAD_DAY_PARTITION) == F.lit(d))).drop(LOAD_DAY_PARTITION)
+    return df.filter(cond)
 
 
 # ---------------------------------------------------------------- order lines
