@@ -60,3 +60,20 @@ def test_global_position_is_a_dense_total_order(spark):
     got = global_position(df, [F.col("v").asc(), F.col("id").asc()], partitions=7).collect()
     want = {r[0]: i + 1 for i, r in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
     assert {r.id: r.position for r in got} == want
+
+
+def test_stamp_and_reject_count(spark):
+    import datetime as dt
+
+    from ordergrain.operators.enrich import count_rejects, stamp_processing_time
+    from ordergrain.sources.files import read_table
+
+    df = spark.createDataFrame([(1, "a"), (None, "b"), (None, None)], "k int, v string")
+    at = dt.datetime(2024, 3, 18, 5, 6, 7)
+    stamped = stamp_processing_time(df, at)
+    assert {r._processing_date for r in stamped.collect()} == {at}
+    now = stamp_processing_time(df).first()._processing_date
+    assert now.microsecond == 0
+    assert count_rejects(df, ["k"]).first().rejects == 2
+    stamped.createOrReplaceTempView("stamped_rows")
+    assert read_table(spark, "stamped_rows").count() == 3
