@@ -1,10 +1,10 @@
 """Exact removal of repeated passages by a distributed merge sort of suffixes.
 
 Sorting every suffix of a corpus would move far more than the corpus, so suffixes are taken at anchors:
-of each 51 consecutive 50-byte grams the one with the smallest hash.  Any 100-byte string holds an
+of each 69 consecutive 32-byte grams the one with the smallest hash.  Any 100-byte string holds an
 anchor, at the same place in all its copies, and only anchors whose gram repeats can matter.
 
-Each task sorts its suffixes at those anchors (100 bytes onwards, then up to 50 bytes backwards) and
+Each task sorts its suffixes at those anchors (100 bytes onwards, then up to 68 bytes backwards) and
 exchanges the sorted run front-coded: the length of the prefix that an entry shares with the one
 before, and the rest.  Runs are combined by a tournament tree of losers that knows the common prefix
 of each candidate with the last winner: a longer one wins outright, and only equal ones compare
@@ -18,12 +18,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordergrain.llm.text_arrays import BASE, powers, blocks, mixed, prefix_hashes, ragged_index, utf8_column
 
-LEAST, GRAM = 100, 50
+LEAST, GRAM = 100, 32
 BACK = LEAST - GRAM  # how far before an anchor a string that holds its gram may start
 WIDTH = LEAST + BACK + 2  # a suffix: onwards, backwards, and how much of either there is
 RUN_BYTES = 1 << 24
@@ -59,9 +61,13 @@ def suffixes(data: np.ndarray, offsets: np.ndarray, places: np.ndarray, owner: n
     behind = np.minimum(places - offsets[owner], BACK)
     padded = np.concatenate([np.zeros(BACK, np.uint8), data, np.zeros(LEAST, np.uint8)])
     table = np.empty((len(places), WIDTH), np.uint8)
-    onwards, backwards = np.arange(LEAST), np.arange(1, BACK + 1)
-    table[:, :LEAST] = np.where(onwards < ahead[:, None], padded[(places + BACK)[:, None] + onwards], 0)
-    table[:, LEAST:-2] = np.where(backwards <= behind[:, None], padded[(places + BACK)[:, None] - backwards], 0)
+    table[:, :LEAST] = sliding_window_view(padded, LEAST)[places + BACK]
+    table[:, LEAST:-2] = sliding_window_view(padded, BACK)[places][:, ::-1]
+    for start, stop, inside in ((0, LEAST, ahead), (LEAST, LEAST + BACK, behind)):
+        short = np.flatnonzero(inside < stop - start)
+        part = table[short, start:stop]
+        part[np.arange(stop - start) >= inside[short, None]] = 0
+        table[short, start:stop] = part
     table[:, -2], table[:, -1] = ahead, behind
     return table
 
@@ -164,12 +170,14 @@ def covered_spans(table: np.ndarray, group: np.ndarray, rank: np.ndarray) -> tup
     return rows, -(stops - 1), LEAST - starts
 
 
-RUNS = "part int, shared binary, rest binary, doc binary, row binary, place binary"
+# A run: common prefixes and what follows them, the text and place of each suffix, and the texts' keys and hashes.
+RUNS = "part int, shared binary, rest binary, text binary, place binary, doc binary, row binary"
 SPANS = "row long, start long, end long"
 
 
 def _sorted_runs(parts: int):
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=3)
         for batch in batches:
             data, offsets = utf8_column(batch.column(2))
             docs, rows = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_numpy(zero_copy_only=False)
@@ -188,21 +196,26 @@ def _sorted_runs(parts: int):
                     mine = np.flatnonzero(part == p)
                     shared = common_prefixes(table[mine])
                     rest = table[mine][np.arange(WIDTH) >= shared[:, None]]
-                    who = owner[mine]
+                    texts, who = np.unique(owner[mine], return_inverse=True)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([int(p)], pa.int32()), *[pa.array([x.tobytes()], pa.binary()) for x in (
-                            shared, rest, docs[a + who], rows[a + who], (places[mine] - base[who]).astype(np.int64))]],
-                        ["part", "shared", "rest", "doc", "row", "place"])
+                        [pa.array([int(p)], pa.int32()), *[pa.array([packer.compress(x.tobytes())], pa.binary()) for x in (
+                            shared, rest, who.astype(np.int32), (places[mine] - base[owner[mine]]).astype(np.int32),
+                            docs[a + texts], rows[a + texts])]],
+                        ["part", "shared", "rest", "text", "place", "doc", "row"])
 
     return sort
 
 
 def _spans(runs: pa.Table) -> pa.Table:
     """Merges the runs of one part and gives the spans that start earlier elsewhere."""
-    coded = [np.frombuffer(x, np.uint8) for x in runs["shared"].to_pylist()]
-    lists = [decoded(c, rest) for c, rest in zip(coded, runs["rest"].to_pylist(), strict=True)]
+    def column(name: str, kind: type) -> list[np.ndarray]:
+        return [np.frombuffer(zstandard.decompress(x), kind) for x in runs[name].to_pylist()]
+
+    coded = column("shared", np.uint8)
+    lists = [decoded(c, rest.tobytes()) for c, rest in zip(coded, column("rest", np.uint8), strict=True)]
     run_of, place_of, shared = merged_runs(lists, [c[c < WIDTH].tolist() for c in coded])
-    doc, row, place = (np.concatenate([np.frombuffer(x, np.int64) for x in runs[name].to_pylist()]) for name in ("doc", "row", "place"))
+    place, texts = np.concatenate(column("place", np.int32)).astype(np.int64), column("text", np.int32)
+    doc, row = (np.concatenate([x[t] for x, t in zip(column(name, np.int64), texts, strict=True)]) for name in ("doc", "row"))
     rank = np.lexsort((place, doc))
     fresh = np.r_[True, (doc[rank][1:] != doc[rank][:-1]) | (place[rank][1:] != place[rank][:-1])]
     ranks = np.empty(len(doc), np.int64)
@@ -275,9 +288,9 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    body = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.col(key), F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63))).alias("doc"),
-                       F.xxhash64(F.col(key), F.col(text)).alias("row"), body.alias("text"))
+    # both joins below read the same columns, so that the texts are exchanged once
+    rows = docs.select(F.col(key), F.xxhash64(F.col(key), F.col(text)).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    doc = F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63))).alias("doc")
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -294,7 +307,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     found = rows.select("row", "text").mapInArrow(anchored, "row long, place long, gram long")
     often = F.count("*").over(Window.partitionBy("gram"))
     repeated = found.withColumn("often", often).where("often > 1").groupBy("row").agg(F.collect_set("place").alias("places"))
-    runs = rows.join(repeated, "row").select("doc", "row", "text", "places").mapInArrow(_sorted_runs(parts), RUNS)
+    runs = rows.join(repeated, "row").select(doc, "row", "text", "places").mapInArrow(_sorted_runs(parts), RUNS)
     spans = runs.groupBy("part").applyInArrow(_spans, SPANS).groupBy("row") \
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     cut = F.arrow_udf(_without, "spans array<struct<start:long,end:long>>, kept binary")
