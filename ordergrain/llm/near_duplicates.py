@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordergrain.llm.text_arrays import blocks, hashed_words, mixed, utf8_column
@@ -27,7 +27,7 @@ from ordergrain.operators.components import connected_components
 from ordergrain.session import run_folder
 
 SLOTS, SLOT_BLOCK = 1 << 20, 1 << 14
-LEAST_BITS = 1 << 10
+LEAST_BITS = 1 << 8
 FAMILY_BLOCK = 4_096
 ORDERS = (np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F))
 
@@ -57,7 +57,7 @@ def most_apart(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
 
 def parity_bits(tokens: np.ndarray) -> np.ndarray:
     """A bitmap of the tokens; two bitmaps differ in at most as many bits as their sets in tokens."""
-    size = max(LEAST_BITS, 1 << int(len(tokens) - 1).bit_length() if len(tokens) else 0)
+    size = max(LEAST_BITS, 1 << int(len(tokens) // 2).bit_length())
     odd = np.bincount((tokens & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
@@ -150,9 +150,14 @@ def _signatures(docs: DataFrame, key: str, text: str, size: int, percent: int) -
     return docs.select(F.col(key).cast("long"), text).mapInArrow(signed, schema)
 
 
-def _met(rows: DataFrame, percent: int) -> DataFrame:
-    """Edges (node, value) of sets that share a token of ``rows(token, kind, n, bits)`` and may be similar."""
-    shared = rows.groupBy("token").agg(F.min("kind").alias("a"), F.max("kind").alias("b")).where("a < b").select("token")
+def _met(rows: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """Edges (node, value) of sets that share a token of ``rows(token, kind)`` and may be similar.
+
+    Only tokens of several sets are given the bitmaps, ``bitmaps(kind, n, bits)``.
+    """
+    same = Window.partitionBy("token")
+    shared = rows.withColumn("other", F.min("kind").over(same) < F.max("kind").over(same)).where("other") \
+        .select("token", "kind").distinct()
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -178,7 +183,7 @@ def _met(rows: DataFrame, percent: int) -> DataFrame:
         if held:
             yield made(group())
 
-    return rows.join(shared, "token").select("token", "kind", "n", "bits").repartition("token") \
+    return shared.join(bitmaps, "kind").select("token", "kind", "n", "bits").repartition("token") \
         .sortWithinPartitions("token", "kind").mapInArrow(edges, "node long, value long").distinct()
 
 
@@ -218,12 +223,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
 
     every = stored(_signatures(docs, key, text, size, percent), "signatures")
     usable = every.where("n > 0 and doc is not null")
-    tokens = usable.select("kind", "n", "bits", F.explode("first_0").alias("token"))
-    families = stored(connected_components(stored(_met(tokens.dropDuplicates(["token", "kind"]), percent), "met")), "families_0")
+    bitmaps = usable.groupBy("kind").agg(F.first("n").alias("n"), F.first("bits").alias("bits"))
+    first = usable.select("kind", F.explode("first_0").alias("token"))
+    families = stored(connected_components(stored(_met(first, bitmaps, percent), "met")), "families_0")
     second = usable.join(families, usable.kind == families.node) \
-        .select("kind", "n", "bits", "component", F.explode("first_1").alias("token")) \
-        .withColumn("token", F.xxhash64("token", "component")).dropDuplicates(["token", "kind"])
-    families = connected_components(stored(_met(second, percent), "met_again"))
+        .select("kind", "component", F.explode("first_1").alias("token")).select("kind", F.xxhash64("token", "component").alias("token"))
+    families = connected_components(stored(_met(second, bitmaps, percent), "met_again"))
     blocks_of = families.groupBy("component").agg(F.ceil(F.count("*") / FAMILY_BLOCK).cast("int").alias("parts"))
     families = stored(families.join(blocks_of, "component"), "families_1")
     chosen = usable.groupBy("kind").agg(F.min("doc").alias("doc"))
