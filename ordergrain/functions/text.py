@@ -25,14 +25,7 @@ PHONE_ERROR_TEXT = "#ERROR!"
 PHONE_MIN_LENGTH = 10
 PHONE_EXTENSION_PATTERN = r"x\d+"
 PHONE_PREFIX_PATTERN = r"001[-.]"
-PHONE_FIRST_GROUP = r"(\d{3})"
-PHONE_SECOND_GROUP = r"(\d{3})(\d{3})"
-PHONE_LAST_GROUP = r"(\d{4})$"
-PHONE_FULL_PATTERN = r"^[0-9]{3}-[0-9]{3}-[0-9]{4}$"
-
-# Leftover CSV quoting: one wrapping quote at either end, doubled inner quotes.
-WRAPPING_QUOTE_PATTERN = r'^"|"$'
-DOUBLED_QUOTE = '""'
+PHONE_FULL_PATTERN = r"\A[0-9]{3}-[0-9]{3}-[0-9]{4}\z"
 
 # Column-name normalisation: lower-case, then each of these characters becomes
 # one underscore (space, tab, newline and , - . / : ; { } ( ) = ").
@@ -63,12 +56,11 @@ def format_phone(c: Column) -> Column:
     digits = F.regexp_replace(
         F.regexp_replace(F.regexp_replace(c, PHONE_EXTENSION_PATTERN, ""), PHONE_PREFIX_PATTERN, ""),
         r"\D", "")
-    joined = F.concat_ws(
-        "-",
-        F.regexp_extract(digits, PHONE_FIRST_GROUP, 1),
-        F.regexp_extract(digits, PHONE_SECOND_GROUP, 2),
-        F.regexp_extract(digits, PHONE_LAST_GROUP, 1),
-    )
+    count = F.length(digits)
+    area = F.when(count >= 3, F.left(digits, F.lit(3))).otherwise("")
+    exchange = F.when(count >= 6, F.substring(digits, 4, 3)).otherwise("")
+    line = F.when(count >= 4, F.right(digits, F.lit(4))).otherwise("")
+    joined = F.concat(area, F.lit("-"), exchange, F.lit("-"), line)
     unusable = c.isNull() | (c == F.lit(PHONE_ERROR_TEXT)) | (F.length(c) < PHONE_MIN_LENGTH)
     return F.when(unusable, F.lit(None).cast("string")).otherwise(joined)
 
@@ -80,7 +72,10 @@ def is_full_phone(c: Column) -> Column:
 
 def unquote_text(c: Column) -> Column:
     """Remove one leading and one trailing quote, then un-double inner quotes."""
-    return F.regexp_replace(F.regexp_replace(c, WRAPPING_QUOTE_PATTERN, ""), DOUBLED_QUOTE, '"')
+    quote = F.lit('"')
+    opened = F.when(F.startswith(c, quote), F.right(c, F.length(c) - 1)).otherwise(c)
+    closed = F.when(F.endswith(opened, quote), F.left(opened, F.length(opened) - 1)).otherwise(opened)
+    return F.replace(closed, F.lit('""'), quote)
 
 
 def unquote_if_wrapped(c: Column) -> Column:

@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Raw dates are day-first text: one- or two-digit day and month, four-digit year.
-DATE_TEXT_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DATE_TEXT_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 DATE_FORMAT = "d/M/yyyy"
 # Profit text: optional minus, digits, optionally a point and digits.
-AMOUNT_TEXT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+AMOUNT_TEXT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Rounding half away from zero to two places depends only on the first three
 # decimals, so the value is cut there before the exact decimal cast.
 AMOUNT_HEAD_PATTERN = r"^(-?[0-9]+(\.[0-9]{1,3})?)"

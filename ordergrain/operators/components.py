@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from ordergrain.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, node: str = "node", value: str = "value",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, node: str = "node", value: str = "value") -> DataFrame:
     """Label each node of ``edges(node, value)`` with the smallest node of its component.
 
     Returns (node, component).  Nodes without edges do not appear.
@@ -28,7 +27,8 @@ def connected_components(edges: DataFrame, node: str = "node", value: str = "val
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(node).alias("n"), F.col(value).alias("v")).distinct().checkpoint()
     labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         with_label = e.join(labels, "n")
         by_value = with_label.groupBy("v").agg(F.min("label").alias("vl"))
         proposed = e.join(by_value, "v").groupBy("n").agg(F.min("vl").alias("cand"))
@@ -40,6 +40,4 @@ def connected_components(edges: DataFrame, node: str = "node", value: str = "val
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "n") \
                         .where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
-        if changed == 0:
-            break
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))

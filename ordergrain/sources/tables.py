@@ -44,7 +44,8 @@ class TableStore:
         """
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = dict(buckets or {})
+        self._wanted_buckets = dict(buckets or {})
+        self._registered: dict[str, str] = {}
         if not spark.sparkContext.getCheckpointDir():
             # Upserts checkpoint their input batch; without a session setting the
             # store keeps those checkpoints beside its own tables.
@@ -59,6 +60,21 @@ class TableStore:
         """``silver.customers_master`` lives in ``<root>/silver/customers_master``."""
         return f"{self.root}/{name.replace('.', '/')}"
 
+    def bucketing(self, name: str) -> tuple[list[str], int] | None:
+        """Key columns and bucket count of a table, or None.
+
+        The count is fixed by the table's first use and kept beside its
+        versions, so later sessions read and write the same buckets whatever
+        they would choose themselves.
+        """
+        if name not in self._wanted_buckets:
+            return None
+        keys, wanted = self._wanted_buckets[name]
+        place = f"{self.folder(name)}/_buckets"
+        if not self._exists(place):
+            self._fs.mkdirs(self._Path(f"{place}/{wanted}"))
+        return keys, int(self._fs.listStatus(self._Path(place))[0].getPath().getName())
+
     def _exists(self, path: str) -> bool:
         return self._fs.exists(self._Path(path))
 
@@ -97,8 +113,9 @@ class TableStore:
         path = self.current_path(name)
         if path is None:
             return None
-        if name in self.buckets:
-            self.register(name, path)
+        if self.bucketing(name):
+            if self._registered.get(name) != path:
+                self.register(name, path)
             return self.spark.table(name)
         return self.spark.read.parquet(path)
 
@@ -107,16 +124,21 @@ class TableStore:
         return 0 if df is None else df.count()
 
     # ---------------------------------------------------------------- writes
-    def replace(self, name: str, df: DataFrame) -> int:
+    def replace(self, name: str, df: DataFrame, placed: bool = False) -> int:
         """Write ``df`` as the table's next version, point the catalog at it; return its rows.
 
         The row count is observed during the write itself, so no second job
-        reads the new version back to count it.
+        reads the new version back to count it.  ``placed`` says that the rows
+        already lie by bucket; else a bucketed table's rows are brought together
+        first, so that each bucket is one file.
         """
         path = self.next_version_path(name)
+        bucketing = self.bucketing(name)
+        if bucketing and not placed:
+            df = df.repartition(bucketing[1], *bucketing[0])
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        if name in self.buckets:
+        if bucketing:
             self._write_bucketed(name, counted, path)
         else:
             counted.write.mode("errorifexists").parquet(path)
@@ -157,7 +179,7 @@ class TableStore:
         saved as an external staging table at ``path`` whose entry is dropped
         afterwards (dropping an external table keeps its files).
         """
-        keys, n = self.buckets[name]
+        keys, n = self.bucketing(name)
         db = name.split(".")[0]
         staging = f"{db}.{name.split('.')[1]}__{path.rsplit('/', 1)[1]}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
@@ -172,22 +194,25 @@ class TableStore:
         With ``null_safe`` a NULL key matches NULL.  Keys that are never NULL
         (``null_safe=False``) allow a plain equi-join, which a table bucketed
         on those keys runs without shuffling the stored rows.  ``source`` must
-        hold one row per key; the first load of a table is a plain write.
+        hold one row per key, else a ValueError is raised; the first load of a
+        table is a plain write.
         Returns the table's rows after the upsert.
         """
-        target = self.read(name)
+        target, bucketing = self.read(name), self.bucketing(name)
+        source = source.checkpoint()
+        if source.groupBy(*keys).count().where("count > 1").limit(1).count():
+            raise ValueError(f"several new rows of {name} have the same {', '.join(keys)}")
         if target is None:
             return self.replace(name, source)
-        if name in self.buckets and self.buckets[name][0] == list(keys) and not null_safe:
+        if bucketing and bucketing[0] == list(keys) and not null_safe:
             # Co-located: the stored rows stay in their buckets; only the new
             # rows are hash-partitioned to match before the anti-join.
             # The batch is checkpointed once (it feeds both the join and the
             # union) and keeps its hash partitioning through the checkpoint.
-            n = self.buckets[name][1]
+            n = bucketing[1]
             src = source.select(*target.columns).repartition(n, *keys).checkpoint()
             kept = target.join(src.select(*keys), list(keys), "left_anti")
-            return self.replace(name, kept.unionByName(src))
-        source = source.checkpoint()
+            return self.replace(name, kept.unionByName(src), placed=True)
         src_keys = source.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
         cond = reduce(lambda a, b: a & b,
                       [target[k].eqNullSafe(src_keys[f"_k_{k}"]) for k in keys])
@@ -219,10 +244,10 @@ class TableStore:
         """Create the database and an external table at ``path``, or repoint it."""
         db = name.split(".")[0]
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-        if name in self.buckets:
+        if self.bucketing(name):
             # Re-created on each registration so the catalog's bucket spec and
             # schema always describe the files at ``path``.
-            keys, n = self.buckets[name]
+            keys, n = self.bucketing(name)
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
             ddl = self.spark.read.parquet(path).schema.toDDL()
             cols = ", ".join(keys)
@@ -235,3 +260,4 @@ class TableStore:
         if partitioned:
             self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         self.spark.sql(f"REFRESH TABLE {name}")
+        self._registered[name] = path

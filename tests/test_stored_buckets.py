@@ -1,0 +1,34 @@
+"""Stored tables keep their rows when the session's settings change."""
+
+from __future__ import annotations
+
+import glob
+
+import pytest
+from pyspark.sql import functions as F
+
+from ordergrain.sources.tables import TableStore
+
+
+def test_bucket_count_outlives_the_session_setting(spark, tmp_path):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for buckets, rows in ((8, 1000), (4, 1001), (16, 1001)):
+            store = TableStore(spark, str(tmp_path), {"kept.lines": (["row_id"], buckets)})
+            new = spark.range(rows - 1, rows) if buckets == 4 else spark.range(1000)
+            store.upsert("kept.lines", new.select(F.col("id").alias("row_id"), F.lit(buckets).alias("by")),
+                         ["row_id"], null_safe=False)
+            if buckets == 8:
+                assert len(glob.glob(f"{store.current_path('kept.lines')}/*.parquet")) <= 8
+            assert store.read("kept.lines").select("row_id").distinct().count() == rows
+            assert store.count("kept.lines") == rows
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.sql("DROP TABLE IF EXISTS kept.lines")
+
+
+def test_upsert_rejects_repeated_keys(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="same id"):
+        store.upsert("kept.twice", spark.range(3).union(spark.range(1)), ["id"])
