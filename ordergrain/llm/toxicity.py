@@ -56,13 +56,16 @@ class ToxicityModel:
         self.seen[self.kinds >> np.uint64(44)] = True
 
     def present(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (text, feature) that occur, each once."""
-        hashes, owner = word_features(data, offsets)
-        likely = np.flatnonzero(self.seen[hashes >> np.uint64(44)])
-        at = np.minimum(np.searchsorted(self.kinds, hashes[likely]), len(self.kinds) - 1)
-        found = self.kinds[at] == hashes[likely] if len(self.kinds) else np.zeros(0, bool)
-        pairs = np.unique(owner[likely[found]] * len(self.kinds) + at[found])
-        return pairs // max(1, len(self.kinds)), pairs % max(1, len(self.kinds))
+        """Pairs (text, feature) that occur, each once; goes block by block."""
+        count, found = max(1, len(self.kinds)), [np.zeros(0, np.int64)]
+        for a, b in blocks(offsets) if len(self.kinds) else ():
+            hashes, owner = word_features(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+            likely = np.flatnonzero(self.seen[hashes >> np.uint64(44)])
+            at = np.minimum(np.searchsorted(self.kinds, hashes[likely]), count - 1)
+            right = self.kinds[at] == hashes[likely]
+            found.append(np.unique((a + owner[likely[right]]) * count + at[right]))
+        pairs = np.concatenate(found)
+        return pairs // count, pairs % count
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         text, feature = self.present(data, offsets)
@@ -74,8 +77,8 @@ def _joined(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return utf8_column(pa.array(texts, pa.string()))
 
 
-def _kinds(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Feature hashes of the texts and in how many of them each occurs."""
+def _common_kinds(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Features that at least LEAST_TOXIC of the texts have (sorted), and how many have each."""
     data, offsets = _joined(texts)
     found = []
     for a, b in blocks(offsets):
@@ -83,7 +86,12 @@ def _kinds(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         order = np.lexsort((hashes, owner))
         hashes, owner = hashes[order], owner[order]
         found.append(hashes[np.r_[True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])]] if len(hashes) else hashes)
-    return np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    kinds, often = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for part in range(16):  # a sixteenth of all hashes at a time, to bound the memory
+        some, count = np.unique(np.concatenate([f[f >> np.uint64(60) == part] for f in found]), return_counts=True)
+        kinds.append(some[count >= LEAST_TOXIC])
+        often.append(count[count >= LEAST_TOXIC])
+    return np.concatenate(kinds), np.concatenate(often)
 
 
 def fit_positive_unlabelled(toxic: list[str], other: list[str], prior: float) -> ToxicityModel:
@@ -91,12 +99,12 @@ def fit_positive_unlabelled(toxic: list[str], other: list[str], prior: float) ->
     nothing = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -10.0)
     if not toxic or not other:
         return nothing
-    kinds, often = _kinds(toxic)
-    kinds, often = kinds[often >= LEAST_TOXIC], often[often >= LEAST_TOXIC]
-    other_kinds, other_often = _kinds(other)
-    at = np.minimum(np.searchsorted(other_kinds, kinds), len(other_kinds) - 1)
+    kinds, often = _common_kinds(toxic)
+    if not len(kinds):
+        return nothing
     a = often / len(toxic)
-    b = np.where(other_kinds[at] == kinds, other_often[at], 0) / len(other)
+    _, held = ToxicityModel(kinds, np.zeros(0), 0.0).present(*_joined(other))
+    b = np.bincount(held, minlength=len(kinds)) / len(other)
     lift = (a - b) / np.sqrt(a * (1 - a) / len(toxic) + b * (1 - b) / len(other) + 1 / len(toxic) ** 2)
     best = np.argsort(-lift, kind="stable")[:MOST_FEATURES]
     model = ToxicityModel(np.sort(kinds[best[lift[best] > 3]]), np.zeros(0), 0.0)
@@ -151,10 +159,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", na
     @F.arrow_udf("double")
     def scored(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            data, offsets = utf8_column(column)
-            rows = [np.zeros(0)]
-            for a, b in blocks(offsets):
-                rows.append(model.score(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]))
-            yield pa.array(np.concatenate(rows))
+            yield pa.array(model.score(*utf8_column(column)))
 
     return docs.withColumn(name, scored(F.col(text)))
