@@ -24,6 +24,7 @@ from ordergrain.llm.text_arrays import FOLDED, SPACES, blocks, prefix_hashes, sp
 TOXIC_SAMPLE, OTHER_SAMPLE, LONGEST_SAMPLE = 2_500, 5_000, 20_000
 BEGINNINGS = (4, 5, 6, 7, 8)  # bytes
 MOST_FEATURES, LEAST_TOXIC = 1_500, 4
+BLOCK_BYTES = 1 << 19  # a text gives some 50 bytes of features for each of its own
 STEPS, RATE, DECAY = 400, 0.05, 1e-4
 
 # white space, ASCII digits and ASCII punctuation stand between words
@@ -58,7 +59,7 @@ class ToxicityModel:
     def present(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (text, feature) that occur, each once; goes block by block."""
         count, found = max(1, len(self.kinds)), [np.zeros(0, np.int64)]
-        for a, b in blocks(offsets) if len(self.kinds) else ():
+        for a, b in blocks(offsets, BLOCK_BYTES) if len(self.kinds) else ():
             hashes, owner = word_features(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
             likely = np.flatnonzero(self.seen[hashes >> np.uint64(44)])
             at = np.minimum(np.searchsorted(self.kinds, hashes[likely]), count - 1)
@@ -81,7 +82,7 @@ def _common_kinds(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Features that at least LEAST_TOXIC of the texts have (sorted), and how many have each."""
     data, offsets = _joined(texts)
     found = []
-    for a, b in blocks(offsets):
+    for a, b in blocks(offsets, BLOCK_BYTES):
         hashes, owner = word_features(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
         order = np.lexsort((hashes, owner))
         hashes, owner = hashes[order], owner[order]
