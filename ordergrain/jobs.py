@@ -25,9 +25,11 @@ def _b(spark: SparkSession, folder: str):
     return src.read_bronze(spark, folder)
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
+def _lines(spark: SparkSession, folder: str, customers: bool = False, products: bool = False) -> DataFrame:
+    """Current order lines with the attributes that the caller asks for."""
     b = _b(spark, folder)
-    return silver.enriched_lines(b["bronze_orders"], b["bronze_customers"], b["bronze_products"])
+    return silver.enriched_lines(b["bronze_orders"], b["bronze_customers"] if customers else None,
+                                 b["bronze_products"] if products else None)
 
 
 def default_day(spark: SparkSession, folder: str):
@@ -37,9 +39,9 @@ def default_day(spark: SparkSession, folder: str):
 
 # ------------------------------------------------------------- silver views
 
-def enriched_order_lines(spark, folder):
+def enriched_order_lines(spark, folder, customers=True, products=True):
     """Silver enriched order lines after all load days, computed in one pass."""
-    return _lines(spark, folder)
+    return _lines(spark, folder, customers=True, products=True)
 
 
 def latest_customer_rows(spark, folder):
@@ -177,7 +179,7 @@ def products_in_several_states(spark, folder):
 
 def profit_by_country(spark, folder):
     """Lines, customers and profit per customer country."""
-    return reports.profit_by_country(_lines(spark, folder))
+    return reports.profit_by_country(_lines(spark, folder, customers=True))
 
 
 def profit_by_year_month(spark, folder):
@@ -187,17 +189,17 @@ def profit_by_year_month(spark, folder):
 
 def profit_rollup_category_subcategory(spark, folder):
     """Profit per category and sub-category with subtotals and a total."""
-    return reports.profit_rollup_category_subcategory(_lines(spark, folder))
+    return reports.profit_rollup_category_subcategory(_lines(spark, folder, products=True))
 
 
 def top_customers_per_year(spark, folder):
     """The ten most profitable customers of each order year."""
-    return reports.top_customers_per_year(_lines(spark, folder))
+    return reports.top_customers_per_year(_lines(spark, folder, customers=True))
 
 
 def loss_making_products(spark, folder):
     """Products with negative total profit, worst first."""
-    return reports.loss_making_products(_lines(spark, folder))
+    return reports.loss_making_products(_lines(spark, folder, products=True))
 
 
 def customer_cumulative_profit(spark, folder):
@@ -207,12 +209,12 @@ def customer_cumulative_profit(spark, folder):
 
 def category_profit_yoy(spark, folder):
     """Year-over-year profit change per category."""
-    return reports.category_profit_yoy(_lines(spark, folder))
+    return reports.category_profit_yoy(_lines(spark, folder, products=True))
 
 
 def category_share_by_year(spark, folder):
     """Each category's share of its year's profit."""
-    return reports.category_share_by_year(_lines(spark, folder))
+    return reports.category_share_by_year(_lines(spark, folder, products=True))
 
 
 def ship_delay_by_mode(spark, folder):
@@ -222,7 +224,7 @@ def ship_delay_by_mode(spark, folder):
 
 def customer_order_activity(spark, folder):
     """Per customer: first and last order, orders, lines, years and profit."""
-    return reports.customer_order_activity(_lines(spark, folder))
+    return reports.customer_order_activity(_lines(spark, folder, customers=True))
 
 
 def monthly_profit_rolling_average(spark, folder):
@@ -242,12 +244,12 @@ def approx_distinct_customers_by_year(spark, folder):
 
 def approx_profit_quantiles_by_category(spark, folder):
     """Approximate profit quartiles and 95th percentile per category."""
-    return reports.approx_profit_quantiles_by_category(_lines(spark, folder))
+    return reports.approx_profit_quantiles_by_category(_lines(spark, folder, products=True))
 
 
 def sample_order_lines_by_year(spark, folder, seed: int = 42):
     """A reproducible 1% sample of lines within each order year."""
-    return reports.sample_order_lines_by_year(_lines(spark, folder), seed)
+    return reports.sample_order_lines_by_year(_lines(spark, folder, products=True), seed)
 
 
 def heavy_hitter_customers(spark, folder):
@@ -257,18 +259,19 @@ def heavy_hitter_customers(spark, folder):
 
 def report_profit_by_year_category(spark, folder):
     """Profit per order year and category from silver, sorted."""
-    return reports.profit_by_year_category(_lines(spark, folder))
+    return reports.profit_by_year_category(_lines(spark, folder, products=True))
 
 
 def report_profit_by_year_customer(spark, folder):
     """Profit per order year and customer from silver, sorted."""
-    return reports.profit_by_year_customer(_lines(spark, folder))
+    return reports.profit_by_year_customer(_lines(spark, folder, customers=True))
 
 
 def gold_reconciliation(spark, folder):
-    """Each gold table's profit total against the silver total."""
-    lines = _lines(spark, folder)
-    return reports.gold_reconciliation(reports.gold_tables(lines), lines)
+    """Publish silver, refresh gold; compare each stored gold table's profit total with silver's."""
+    store = _published(spark, folder)
+    daily.refresh_gold(store)
+    return reports.gold_reconciliation({name: store.read(name) for name in daily.GOLD}, store.read(daily.ORDERS))
 
 
 # ------------------------------------------------------ daily pipeline jobs
@@ -310,8 +313,8 @@ def build_enriched_orders(spark, folder, store: TableStore | None = None):
     for day in daily.all_load_days(b):
         daily.build_customers_day(store, b["bronze_customers"], day)
         daily.build_products_day(store, b["bronze_products"], day)
-        daily.build_orders_day(store, b["bronze_orders"], day)
-    return store.read(daily.ORDERS)
+        daily.build_orders_day(store, b, day)
+    return store.read(daily.ORDERS).drop("load_day")
 
 
 def run_daily_batch(spark, folder, day=None, store: TableStore | None = None):
@@ -460,12 +463,12 @@ def customer_duplicate_clusters(spark, folder):
 
 # ------------------------------------------------------------------ models
 
-def predict_loss_lines(spark, folder):
+def predict_loss_lines(spark, folder, customers=True, products=True):
     """Loss probability of every last-year line; the ROC area is logged."""
-    scores, _ = models.predict_loss_lines(_lines(spark, folder))
+    scores, _ = models.predict_loss_lines(_lines(spark, folder, customers=True, products=True))
     return scores
 
 
 def forecast_monthly_profit(spark, folder):
     """Next three months of profit per category from trend and season."""
-    return models.forecast_monthly_profit(_lines(spark, folder))
+    return models.forecast_monthly_profit(_lines(spark, folder, products=True))

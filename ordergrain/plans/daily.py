@@ -5,8 +5,9 @@ enriched orders (which look up the masters just written, i.e. as of the end
 of D), then the four gold tables.  Each silver step selects D's rows by a
 pushed-down timestamp range, counts and keeps NULL-key rejects aside, keeps the
 newest row per key and upserts it.  Every table write is a new committed
-version (see :class:`ordergrain.sources.tables.TableStore`), so re-running a
-day -- including after a stop part way -- leaves the same tables as one run.
+version (see :class:`ordergrain.sources.tables.TableStore`), and a stored row of
+a later load day is never replaced.  So re-running any day -- after a stop part
+way, or after later days have run -- leaves the same tables as one run.
 
 :func:`publish_silver` builds the same final silver tables in one pass over
 all days (see :mod:`ordergrain.plans.silver`); a backfill of many days can use
@@ -91,7 +92,7 @@ def build_customers_day(store: TableStore, customers: DataFrame, day) -> tuple[i
     clean, rejects = _day_batch(store, customers, day, ["customer_id"], "customers")
     latest = latest_per_key(clean, ["customer_id"])
     src = clean_customers(latest).withColumnRenamed(STAMP, "_loaded_at").withColumn(STAMP, run_time())
-    return store.upsert(CUSTOMERS, src, ["customer_id"], null_safe=False), rejects
+    return store.upsert(CUSTOMERS, src, ["customer_id"], null_safe=False, newest="_loaded_at"), rejects
 
 
 def build_products_day(store: TableStore, products: DataFrame, day) -> tuple[int, int]:
@@ -104,30 +105,44 @@ def build_products_day(store: TableStore, products: DataFrame, day) -> tuple[int
     src = (label_categories(latest)
            .withColumn("product_name", unquote_if_wrapped(F.col("product_name")))
            .withColumnRenamed(STAMP, "_loaded_at").withColumn(STAMP, run_time()))
-    return store.upsert(PRODUCTS, src, ["product_id", "state"]), rejects
+    return store.upsert(PRODUCTS, src, ["product_id", "state"], newest="_loaded_at"), rejects
 
 
-def build_orders_day(store: TableStore, orders: DataFrame, day) -> tuple[int, int]:
-    """Type day D's newest line per row_id, enrich from the current masters, upsert on row_id.
+def _master_as_of(store: TableStore, name: str, bronze: DataFrame, day, build) -> DataFrame | None:
+    """A stored master as it stood after load day ``day``.
+
+    That is the stored table itself, unless later days have run; then the
+    master of that day is built from the bronze loads up to it.
+    """
+    master = store.read(name)
+    if master is None:
+        return None
+    end = dt.datetime.combine(_as_date(day) + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
+    later = master.where(F.col("_loaded_at") >= F.lit(end)).limit(1).count()
+    return build(bronze, day) if later else master.drop(STAMP)
+
+
+def build_orders_day(store: TableStore, bronze: dict[str, DataFrame], day) -> tuple[int, int]:
+    """Type day D's newest line per row_id, enrich from the masters as of D, upsert on row_id.
 
     Returns (rows in silver enriched orders after the upsert, rejected rows of the day).
     """
-    clean, rejects = _day_batch(store, orders, day, ["row_id"], "orders")
+    clean, rejects = _day_batch(store, bronze["bronze_orders"], day, ["row_id"], "orders")
     out = type_order_values(latest_per_key(clean, ["row_id"]))
-    cust = store.read(CUSTOMERS)
+    cust = _master_as_of(store, CUSTOMERS, bronze["bronze_customers"], day, customers_master)
     if cust is not None:
         out = enrich_with_customers(out, cust)
     else:
         out = out.withColumn("customer_name", F.lit(None).cast("string")) \
                  .withColumn("country", F.lit(None).cast("string"))
-    prod = store.read(PRODUCTS)
+    prod = _master_as_of(store, PRODUCTS, bronze["bronze_products"], day, products_master)
     if prod is not None:
-        out = enrich_with_products(out, prod.drop(STAMP))
+        out = enrich_with_products(out, prod)
     else:
         out = out.withColumn("category", F.lit(None).cast("string")) \
                  .withColumn("sub_category", F.lit(None).cast("string"))
-    src = out.select(*ENRICHED_COLUMNS, run_time().alias(STAMP))
-    return store.upsert(ORDERS, src, ["row_id"], null_safe=False), rejects
+    src = out.select(*ENRICHED_COLUMNS, F.lit(_as_date(day)).alias("load_day"), run_time().alias(STAMP))
+    return store.upsert(ORDERS, src, ["row_id"], null_safe=False, newest="load_day"), rejects
 
 
 def refresh_gold(store: TableStore) -> dict[str, int]:
@@ -150,7 +165,7 @@ def run_daily_batch(store: TableStore, bronze: dict[str, DataFrame], day) -> lis
     silver = {
         CUSTOMERS: build_customers_day(store, bronze["bronze_customers"], day),
         PRODUCTS: build_products_day(store, bronze["bronze_products"], day),
-        ORDERS: build_orders_day(store, bronze["bronze_orders"], day),
+        ORDERS: build_orders_day(store, bronze, day),
     }
     rows = [(name, *silver[name]) for name in SILVER_ORDER]
     gold = refresh_gold(store)

@@ -456,14 +456,6 @@ GOLD_PROFIT_COLUMNS = {
 }
 
 
-def gold_tables(lines: DataFrame) -> dict[str, DataFrame]:
-    """The four gold aggregates, keyed by their table names."""
-    return {"gold.profit_by_year": profit_by_year(lines),
-            "gold.profit_by_product_category": profit_by_category(lines),
-            "gold.profit_by_product_subcategory": profit_by_subcategory(lines),
-            "gold.profit_by_customer": profit_by_customer(lines)}
-
-
 def gold_reconciliation(gold: dict[str, DataFrame], lines: DataFrame) -> DataFrame:
     """Per gold table: groups, its profit total, the silver total and whether they match."""
     silver_total = lines.agg(round_total(F.sum("profit"))).scalar()

@@ -5,7 +5,7 @@ over all days -- so the final silver state is a plain dedupe, and the
 enrichment of a line loaded on day d is an as-of lookup of the dimension
 versions current at the end of d.  These functions express exactly that, which
 lets a backfill (or any report over silver) run as one distributed job instead
-of a sequence of per-day rewrites.  :mod:`ordergrain.plans.pipeline` runs the
+of a sequence of per-day rewrites.  :mod:`ordergrain.plans.daily` runs the
 same rules incrementally, day by day.
 """
 
@@ -160,37 +160,46 @@ def product_day_states(products: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ enriched orders
 
-def enriched_lines(orders: DataFrame, customers: DataFrame, products: DataFrame,
+def enriched_lines(orders: DataFrame, customers: DataFrame | None, products: DataFrame | None,
                    day=None) -> DataFrame:
     """Silver enriched order lines after all load days up to ``day`` (all when None).
 
     One row per current ``row_id``: typed dates and 2-place profit, the
     customer's cleaned name and country and the product's category and
     sub-category as they stood at the end of the line's load day.  Keeps
-    ``load_day``; the count equals the current lines'.
+    ``load_day``; the count equals the current lines'.  A report that needs no
+    customer or product attributes passes None for that table: its join is
+    left out, and so are its columns.
     """
-    lines = type_order_values(current_order_lines(up_to_day(orders, day)))
-    cust = (customer_day_states(up_to_day(customers, day))
-            .select("customer_id", "load_day",
-                    clean_person_name(F.col("customer_name")).alias("customer_name"), "country"))
-    prod = label_categories(product_day_states(up_to_day(products, day))).select(
-        "product_id", "load_day", "category", "sub_category")
-    # Both lookups resolve their (key, day) pairs from the lines themselves, so
-    # neither depends on the other's join and each join input is planned once.
-    by_cust = resolve_versions(lines, cust, "customer_id", "load_day",
-                               ["customer_name", "country"]).drop("_version_found")
-    by_prod = resolve_versions(lines, prod, "product_id", "load_day",
-                               ["category", "sub_category"]).drop("_version_found")
-    out = (lines.join(by_cust, ["customer_id", "load_day"], "left")
-                .join(by_prod, ["product_id", "load_day"], "left"))
-    return out.select(*ENRICHED_COLUMNS, "load_day")
+    loads = up_to_day(orders, day)
+    out = type_order_values(current_order_lines(loads))
+    # The lookups resolve the (key, day) pairs of all loads, two columns of the raw
+    # rows, so the full-width dedupe of the lines is planned once.  Pairs that no
+    # current line has do no harm in a left join.
+    pairs = with_load_day(loads)
+    missing = []
+    if customers is None:
+        missing += ["customer_name", "country"]
+    else:
+        cust = (customer_day_states(up_to_day(customers, day))
+                .select("customer_id", "load_day",
+                        clean_person_name(F.col("customer_name")).alias("customer_name"), "country"))
+        by_cust = resolve_versions(pairs, cust, "customer_id", "load_day", ["customer_name", "country"])
+        out = out.join(by_cust.drop("_version_found"), ["customer_id", "load_day"], "left")
+    if products is None:
+        missing += ["category", "sub_category"]
+    else:
+        prod = label_categories(product_day_states(up_to_day(products, day))).select(
+            "product_id", "load_day", "category", "sub_category")
+        by_prod = resolve_versions(pairs, prod, "product_id", "load_day", ["category", "sub_category"])
+        out = out.join(by_prod.drop("_version_found"), ["product_id", "load_day"], "left")
+    return out.select(*[c for c in ENRICHED_COLUMNS if c not in missing], "load_day")
 
 
 def silver_enriched_orders(orders: DataFrame, customers: DataFrame, products: DataFrame,
                            day=None) -> DataFrame:
     """:func:`enriched_lines` in the silver table's layout, stamped with the run time."""
-    return enriched_lines(orders, customers, products, day).select(
-        *ENRICHED_COLUMNS, run_time().alias(STAMP))
+    return enriched_lines(orders, customers, products, day).withColumn(STAMP, run_time())
 
 
 # ------------------------------------------------------ reference SQL (DuckDB)

@@ -31,6 +31,15 @@ _VERSION = re.compile(r"^v(\d{6})$")
 COMMIT_MARKER = "_SUCCESS"
 
 
+def _not_older(source: DataFrame, target: DataFrame, keys: Sequence[str], newest: str | None) -> DataFrame:
+    """Rows of ``source`` without those whose stored row is higher in ``newest`` (all rows if that is None)."""
+    if newest is None:
+        return source
+    stored = target.select(*[F.col(c).alias(f"_stored_{c}") for c in [*keys, newest]])
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in keys])
+    return source.join(stored, same & (F.col(f"_stored_{newest}") > F.col(newest)), "left_anti")
+
+
 class TableStore:
     """Versioned Parquet tables under ``root``, registered in the session catalog."""
 
@@ -188,14 +197,15 @@ class TableStore:
         self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
 
     def upsert(self, name: str, source: DataFrame, keys: Sequence[str],
-               null_safe: bool = True) -> int:
+               null_safe: bool = True, newest: str | None = None) -> int:
         """Replace rows whose keys match ``source``, insert the rest; nothing is deleted.
 
         With ``null_safe`` a NULL key matches NULL.  Keys that are never NULL
         (``null_safe=False``) allow a plain equi-join, which a table bucketed
         on those keys runs without shuffling the stored rows.  ``source`` must
         hold one row per key, else a ValueError is raised; the first load of a
-        table is a plain write.
+        table is a plain write.  With ``newest``, a stored row stays when its value
+        in that column is higher than the new row's.
         Returns the table's rows after the upsert.
         """
         target, bucketing = self.read(name), self.bucketing(name)
@@ -210,9 +220,11 @@ class TableStore:
             # The batch is checkpointed once (it feeds both the join and the
             # union) and keeps its hash partitioning through the checkpoint.
             n = bucketing[1]
-            src = source.select(*target.columns).repartition(n, *keys).checkpoint()
+            src = source.select(*target.columns).repartition(n, *keys)
+            src = _not_older(src, target, keys, newest).checkpoint()
             kept = target.join(src.select(*keys), list(keys), "left_anti")
             return self.replace(name, kept.unionByName(src), placed=True)
+        source = _not_older(source, target, keys, newest).checkpoint()
         src_keys = source.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
         cond = reduce(lambda a, b: a & b,
                       [target[k].eqNullSafe(src_keys[f"_k_{k}"]) for k in keys])

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from ordergrain.plans import daily, silver
+from ordergrain.plans import daily, reports, silver
 from ordergrain.sources import bronze as src
 from ordergrain.sources.tables import TableStore
+from ordergrain.streaming.orders import ORDER_SCHEMA
 from tests.conftest import canon_rows, data_dir
 
 ODD = "odd"
@@ -29,7 +31,7 @@ def test_replay_equals_one_pass(spark, bucketed):
     assert rows, "no load days"
     replayed = store.read(daily.ORDERS).drop("_processing_date")
     one_pass = silver.enriched_lines(b["bronze_orders"], b["bronze_customers"],
-                                     b["bronze_products"]).drop("load_day")
+                                     b["bronze_products"])
     assert canon_rows(replayed.collect()) == canon_rows(one_pass.select(*replayed.columns).collect())
     cust = store.read(daily.CUSTOMERS).drop("_processing_date")
     want = silver.customers_master(b["bronze_customers"]).select(*cust.columns)
@@ -77,3 +79,51 @@ def test_upsert_twice_is_upsert_once(spark):
     assert canon_rows(store.read("t.x").collect()) == first == [("a", None, 5), ("b", "s", 2),
                                                                  ("c", "s", 3)]
     assert spark.table("t.x").count() == 3
+
+
+def _three_days(spark):
+    """Loads of three days, made up for the test: each changes the customer, the product and line 1."""
+    days = [dt.datetime(2024, 3, d, 5, tzinfo=dt.timezone.utc) for d in (1, 2, 3)]
+    orders = [(row, "o", "5/1/2016", "6/1/2016", "Standard", "c", "p", 1, 1.0, 0.0, str(10 * i + row), day)
+              for i, day in enumerate(days) for row in (1, i + 2)]
+    customers = [("c", name, None, None, None, None, country, None, None, None, None, day)
+                 for name, country, day in zip(("Ann", "Bea", "Cleo"), ("old", "mid", "new"), days)]
+    products = [("p", category, "s", "n", "TX", None, day) for category, day in zip(("x", "y", "z"), days)]
+    text = ["customer_id", "customer_name", "email", "phone", "address", "segment", "country", "city", "state",
+            "postal_code", "region"]
+    return {
+        "bronze_orders": spark.createDataFrame(orders, ORDER_SCHEMA),
+        "bronze_customers": spark.createDataFrame(
+            customers, ", ".join(f"{c} string" for c in text) + ", _processing_date timestamp"),
+        "bronze_products": spark.createDataFrame(
+            products, "product_id string, category string, sub_category string, product_name string, state string, "
+                      "price_per_product double, _processing_date timestamp"),
+    }
+
+
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_rerun_of_an_earlier_day_changes_nothing(spark, bucketed):
+    b, store = _three_days(spark), _store(spark, bucketed)
+    days = daily.all_load_days(b)
+    assert len(days) == 3
+    for day in days:
+        daily.run_daily_batch(store, b, day)
+    names = [*daily.SILVER_ORDER, *daily.GOLD]
+    first = {n: canon_rows(store.read(n).drop("_processing_date").collect()) for n in names}
+    lines = {r.row_id: (r.country, r.category, float(r.profit)) for r in store.read(daily.ORDERS).collect()}
+    assert lines == {1: ("new", "z", 21.0), 2: ("old", "x", 2.0), 3: ("mid", "y", 13.0), 4: ("new", "z", 24.0)}
+    daily.run_daily_batch(store, b, days[0])
+    for n in names:
+        assert canon_rows(store.read(n).drop("_processing_date").collect()) == first[n], n
+
+
+def test_reconciliation_finds_an_altered_gold_row(spark):
+    b, store = _three_days(spark), _store(spark)
+    daily.publish_silver(store, b)
+    daily.refresh_gold(store)
+    year = store.read("gold.profit_by_year")
+    store.replace("gold.profit_by_year", year.withColumn(
+        "profit_by_year", (F.col("profit_by_year") + 1).cast(year.schema["profit_by_year"].dataType)))
+    checked = reports.gold_reconciliation({n: store.read(n) for n in daily.GOLD}, store.read(daily.ORDERS))
+    assert {r.gold_table: r.matches for r in checked.collect()} == {
+        n: n != "gold.profit_by_year" for n in daily.GOLD}

@@ -45,3 +45,11 @@ def test_reports_read_only_the_columns_they_need(spark):
     plan = _plan(jobs.unparseable_values_by_batch(spark, data_dir("odd")))
     schema = plan[plan.index("ReadSchema: "):].split("\n")[0]
     assert "customer_id" not in schema and "order_date" in schema
+
+
+def test_reports_join_only_what_they_show(spark):
+    folder = data_dir("odd")
+    plan = _plan(jobs.ship_delay_by_mode(spark, folder))
+    assert plan.count("Scan parquet") == 1 and "Join" not in plan
+    plan = _plan(jobs.report_profit_by_year_customer(spark, folder))
+    assert "bronze_products" not in plan and "bronze_customers" in plan
