@@ -188,6 +188,29 @@ def test_toxicity_from_positive_and_unlabelled(spark):
     assert score_toxicity(docs, fit_toxicity(docs, labels.limit(0), F.lit(True))).where("score > 0.01").count() == 0
 
 
+def test_toxicity_does_not_grow_with_length(spark):
+    # made-up words: each of the ten is commoner in toxic text, and a long clean text has them all
+    draw = random.Random(7)
+    text = lambda seed, share: prose(seed, 40) + "".join(f" sour{c}" for c in "abcdefghij" if draw.random() < share)
+    rows = [(i, text(i, 0.5 if i % 5 == 0 else 0.05)) for i in range(1000)]
+    long = [" ".join(text(1000 * i + j, 0.05) for j in range(1, 100)) for i in range(1, 21)]
+    docs = spark.createDataFrame([*rows, *((1000 + i, t) for i, t in enumerate(long))], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(1000)], "doc_id long, toxic int")
+    got = {r.doc_id: r.score >= 0.3 for r in score_toxicity(docs, fit_toxicity(docs, labels, F.col("doc_id") < 800)).collect()}
+    assert np.mean([got[i] for i in range(800, 1000, 5)]) > 0.9
+    assert np.mean([got[1000 + i] for i in range(20)]) < 0.1
+
+
+def test_toxicity_learns_from_long_texts(spark):
+    # made-up words stand for toxic ones
+    rows = [(i, " ".join([prose(i, 50) + " vile42 muck" * (i % 4 == 0)] * 70)) for i in range(80)]
+    docs = spark.createDataFrame([*rows, (80, "vile42 muck"), (81, prose(81, 20))], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(80)], "doc_id long, toxic int")
+    assert min(len(text) for _, text in rows) > 20_000
+    got = {r.doc_id: r.score >= 0.3 for r in score_toxicity(docs, fit_toxicity(docs, labels, F.col("doc_id") < 80)).collect()}
+    assert got[80] and not got[81]
+
+
 def test_quality_held_out(spark):
     rows = [(i, prose(i, 80) if i % 3 else "%% | ".join(prose(i, 80).split(" ")), int(i % 3 > 0)) for i in range(300)]
     docs = with_statistics(spark.createDataFrame([*rows, (300, None, None)], "doc_id long, text string, label int"))
