@@ -33,6 +33,11 @@ NUMBERS = "|".join(pattern for kind, pattern in KINDS.items() if kind not in ("m
 ANY_KIND = rf"(?<![\w.%+-])(?:(?=[0-9+(])(?:{NUMBERS})|{KINDS['mail']}|{KINDS['secret']})"
 NEEDED = "[0-9@=:]"  # no kind goes without one of these
 
+# The usual layouts of cards count wherever they stand, so that a short number beside a card (a security code,
+# an expiry date) is not taken for a part of it.
+CARD_START, CARD_END = r"(?<![\w.%+])(?<![^0-9]-)", r"(?!\.?\w|-[^\W0-9])"
+CARD_AHEAD = (rf"{CARD_START}(?=([0-9]{{4}}(?:(?:[ -][0-9]{{4}}){{3}}|[ -][0-9]{{6}}[ -][0-9]{{4,5}}|[0-9]{{9,15}})){CARD_END})")
+
 
 def _permuted(a: Column, b: Column, a_size: Column, b_size: Column, secret: str, kind: str) -> Column:
     """Struct (a, b): the image of the pair under the permutation of ``kind``."""
@@ -135,13 +140,23 @@ def pseudonymized(docs: DataFrame, secret: str, text: str = "text", count: str |
     (count 0), an empty one empty; numbers that fail their check stay; only network addresses
     may change in length.
     """
-    found = F.coalesce(F.regexp_extract_all(F.col(text), F.lit(ANY_KIND), F.lit(0)), F.array().cast("array<string>"))
-    rows = docs.withColumn("_found", F.when(F.col(text).rlike(NEEDED), found).otherwise(F.array().cast("array<string>")))
-    between = F.split(F.col(text), ANY_KIND, -1)
+    nothing = F.array().cast("array<string>")
+    likely = F.regexp_extract_all(F.col(text), F.lit(CARD_AHEAD), F.lit(1))  # they may overlap
+    cards = F.array_distinct(F.filter(likely, lambda x: check_digit_sum(F.regexp_replace(x, "[^0-9]", "")) % 10 == 0))
+    rows = docs.withColumn("_cards", F.when(F.col(text).rlike("[0-9]{4}"), cards).otherwise(nothing))
+    card = F.concat(F.lit(f"{CARD_START}(?:"), F.array_join("_cards", "|"), F.lit(f"){CARD_END}"))
+    rows = rows.withColumn("_pieces", F.when(F.size("_cards") > 0, F.split(F.col(text), card, -1)).otherwise(F.array(text))) \
+        .withColumn("_cards", F.when(F.size("_cards") > 0, F.regexp_extract_all(F.col(text), card, F.lit(0))).otherwise(nothing))
+    # each piece after the first follows a card
+    found = F.flatten(F.transform("_pieces", lambda piece, i: F.concat(
+        F.slice("_cards", F.greatest(i, F.lit(1)), F.when(i > 0, 1).otherwise(0)),
+        F.regexp_extract_all(piece, F.lit(ANY_KIND), F.lit(0)))))
+    rows = rows.withColumn("_found", F.when(F.col(text).rlike(NEEDED), found).otherwise(nothing))
+    between = F.flatten(F.transform("_pieces", lambda piece: F.split(piece, ANY_KIND, -1)))
     pairs = F.zip_with(F.transform("_found", lambda x: pseudonym(x, secret)), F.slice(between, 2, 1 << 30),
                        lambda made, after: F.concat(made, after))
     rows = rows.withColumn(text, F.when(F.size("_found") > 0, F.concat(
         F.get(between, 0), F.array_join(pairs, ""))).otherwise(F.col(text)))
     if count:
         rows = rows.withColumn(count, F.size("_found").cast("long"))
-    return rows.drop("_found")
+    return rows.drop("_found", "_pieces", "_cards")

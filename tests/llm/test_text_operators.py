@@ -101,6 +101,19 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert rows[3:] == [None, "", "plain 12 words"]
 
 
+def test_cards_beside_short_numbers(spark):
+    # the usual sample card numbers, beside made-up codes and dates
+    cards = ["4111 1111 1111 1111", "3782 822463 10005", "4111111111111111", "4111-1111-1111-1111"]
+    around = ["{}", "{} 123", "{} 12/27", "12 {}", "7 123 12 {} 123 9", "{}-123", "on 1984-02-29 {} 1984-02-29"]
+    docs = table(spark, [form.format(card) for card in cards for form in around] + ["4111 1111 1111 1112 123"])
+    rows = [r.text for r in pseudonymized(docs, "test secret").orderBy("doc_id").collect()]
+    for i, card in enumerate(cards):
+        alone, *others = rows[i * len(around):(i + 1) * len(around)]
+        assert alone != card and others[:-1] == [form.format(alone) for form in around[1:-1]]
+        assert alone in others[-1] and "1984-02-29" not in others[-1]
+    assert rows[-1] == "4111 1111 1111 1112 123"
+
+
 def test_repeats_match_brute_force(spark, texts):
     want, seen = {}, set()
     for i, text in enumerate(texts):
