@@ -22,7 +22,7 @@ OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 # Patterns of the kinds, most specific first.  None starts or ends inside a longer number or word.
 KINDS = {
     "address": rf"(?:{OCTET}\.){{3}}{OCTET}(?!\.?\w)",
-    "date": r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./-])[0-9]{2}\1[0-9]{4})(?![./-]?\w)",
+    "date": r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./-])[0-9]{2}\1[0-9]{4})(?:(?=T[0-9])|(?![./-]?\w))",  # a time may follow
     "social": r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?!-?\w)",
     "phone": r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}(?![.-]?\w)",
     "card": r"[0-9](?:[ -]?[0-9]){12,18}(?![.-]?\w)",

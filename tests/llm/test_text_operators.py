@@ -114,6 +114,12 @@ def test_cards_beside_short_numbers(spark):
     assert rows[-1] == "4111 1111 1111 1112 123"
 
 
+def test_dates_of_timestamps(spark):
+    docs = table(spark, ["1984-02-29", "1984-02-29T00:00:00Z", "1984-02-29Tx"])
+    day, stamp, word = [r.text for r in pseudonymized(docs, "test secret").orderBy("doc_id").collect()]
+    assert day != "1984-02-29" and stamp == f"{day}T00:00:00Z" and word == "1984-02-29Tx"
+
+
 def test_repeats_match_brute_force(spark, texts):
     want, seen = {}, set()
     for i, text in enumerate(texts):
