@@ -25,11 +25,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest key of each group (five-word shingles, 80 % the same) and those without a key."""
-    groups = near_duplicates(docs, size=5, percent=80)
-    chosen = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null"))
+    """The document with the smallest id of each group (five-word shingles, 80 % the same) and those without words.
+
+    Ids may be missing or stand for several texts, so each id and text have a key of their own here.
+    """
+    keyed = docs.withColumn("_key", F.when(F.col("text").rlike(r"[^ \t-\r]"), F.xxhash64("doc_id", "text")))
+    groups = near_duplicates(keyed, size=5, percent=80, key="_key").select("_key", "component_id").distinct()
+    ids = keyed.select("_key", "doc_id").distinct()
+    chosen = groups.join(ids, "_key").groupBy("component_id") \
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key")).alias("first")).select("first._key")
+    kept = keyed.join(chosen, "_key", "left_semi").dropDuplicates(["_key"])
+    return kept.unionByName(keyed.where("_key is null")).drop("_key")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from ordergrain.llm.decontamination import contamination, decontaminated
 from ordergrain.llm.language import language_samples, with_language
 from ordergrain.llm.near_duplicates import near_duplicates
@@ -151,6 +152,14 @@ def test_near_duplicates_match_brute_force(spark, texts):
     assert label[3] == label[4] == 0 and label[12] == 7
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    one, two, three = prose(11, 80), prose(12, 80), prose(13, 80)
+    rows = [(1, one), (1, two), (2, one), (None, three), (None, three), (None, one), (3, ""), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(row) for row in drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(1, one), (1, two), (None, three), (3, ""), (4, None)], key=str)
+
+
 def test_contamination_matches_brute_force(spark, texts):
     items = {10: " ".join((texts[5] or "").split(" ")[50:70]), 2: "a b", 3: None, 4: "nothing of this is in any of the texts that we have here today at all"}
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
