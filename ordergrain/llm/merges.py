@@ -129,11 +129,11 @@ class PairMerges:
             self.ids = np.concatenate([self.ids, ids.astype(self.ids.dtype)])
         return np.searchsorted(self.known, kinds)[which]
 
-    def _parts(self, texts: list[str]) -> tuple[list[str], np.ndarray, list[int]]:
+    def _parts(self, texts: list[str], special: bool = True) -> tuple[list[str], np.ndarray, list[int]]:
         """The texts cut at special strings, the text of each part, and the special id after it (or -1)."""
         parts, owner, after = [], [], []
         for i, text in enumerate(texts):
-            found = self.special_pattern.split(text) if self.special and "<" in text else [text]
+            found = self.special_pattern.split(text) if special and any(s in text for s in self.special) else [text]
             parts += found[::2]
             owner += [i] * len(found[::2])
             after += [*[self.special[s] for s in found[1::2]], -1]
@@ -148,10 +148,11 @@ class PairMerges:
         sizes = np.diff(total[tokens.before]) + (np.array(after, np.int64) >= 0)
         return np.bincount(owner, sizes, len(texts)).astype(np.int64)
 
-    def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
-        """Ids of each text, then ``end_id``."""
-        parts, owner, after = self._parts(texts)
-        tokens = split_pretokens(parts, keep_spaces=not self.word_ends)
+    def encode(self, texts: list[str], end_id: int, normalized: Callable[[str], str] = str,
+               special: bool = True) -> list[np.ndarray]:
+        """Ids of each text, then ``end_id``; special strings are one id each, or (special=False) plain text."""
+        parts, owner, after = self._parts(texts, special)
+        tokens = split_pretokens([normalized(part) for part in parts], keep_spaces=not self.word_ends)
         which = self.look_up(tokens)
         sizes = self.counts[which].astype(np.int64)
         ids = self.ids[ragged_index(self.begins[which].astype(np.int64), sizes)].astype(np.uint32)

@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import regex
 
-from ordergrain.llm.text_arrays import prefix_hashes, ragged_index, span_hashes
+from ordergrain.llm.text_arrays import ragged_index, word_hashes
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
 
@@ -41,7 +41,7 @@ class Pretokens:
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Hashes of the distinct pre-tokens, where each first stands, and which of them each pre-token is."""
-        hashes = span_hashes(prefix_hashes(self.characters.astype(np.uint64) + np.uint64(1)), self.starts, self.ends)
+        hashes = word_hashes(self.characters.astype(np.uint64) + np.uint64(1), self.starts, self.ends)
         return np.unique(hashes, return_index=True, return_inverse=True)
 
     def utf8(self, chosen: np.ndarray) -> tuple[bytes, np.ndarray]:

@@ -11,6 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordergrain.llm.alignment import aligned_tokens
+from ordergrain.llm.best_fit import packed_best_fit, token_pieces
 from ordergrain.llm.decontamination import contamination
 from ordergrain.llm.language import language_samples, with_language
 from ordergrain.llm.near_duplicates import near_duplicates
@@ -18,7 +20,7 @@ from ordergrain.llm.packing import pack_sequences
 from ordergrain.llm.pseudonyms import pseudonymized
 from ordergrain.llm.quality import fit_quality, score_quality, with_statistics
 from ordergrain.llm.repeated_passages import without_repeats
-from ordergrain.llm.token_counts import count_tokens
+from ordergrain.llm.token_counts import count_tokens, folded
 from ordergrain.llm.toxicity import fit_toxicity, score_toxicity
 from ordergrain.llm.vector_search import top_k
 from ordergrain.session import run_folder
@@ -114,3 +116,18 @@ def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return count_tokens(docs, tokenizer_path("word_bpe_49k.json")).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
         (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies lie over each other in each document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = aligned_tokens(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"),
+                           groups=F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", F.coalesce("groups", F.lit(""))).drop("groups")
+
+
+def pack_documents_tightly(spark: SparkSession, folder: str) -> DataFrame:
+    """Packs all documents into as few sequences of at most 2048 tokens as can be found, cutting only longer ones."""
+    pieces = token_pieces(_table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"), SEQUENCE_TOKENS,
+                          end_id=0, normalized=folded)
+    return packed_best_fit(pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32")), SEQUENCE_TOKENS)

@@ -2,14 +2,16 @@
 
 A column of texts is handled as one byte array plus the offset of each text.  Work goes block by
 block (a few megabytes of whole texts), so memory follows the block and the longest text.
-Hashes are 64-bit polynomials: equal strings have equal hashes, different ones differ but for
-a chance of about one in 10^19 per pair.
+Hashes have 64 bits: equal strings have equal hashes, different ones differ but for a chance of about
+one in 10^19 per pair.  Short spans are hashed as polynomials; there are long strings that all
+such polynomials confuse, so long words and pre-tokens get a cryptographic hash.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15
 BLOCK_BYTES = 1 << 21
+LONG_SPAN = 512
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
@@ -72,6 +75,15 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed((sums[ends] - sums[starts]) * inverse[starts])
 
 
+def word_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each span [start, end) of the values, also where somebody chose long spans to collide."""
+    hashes = span_hashes(prefix_hashes(values), starts, ends)
+    for i in np.flatnonzero(ends - starts >= LONG_SPAN).tolist():
+        span = values[starts[i]:ends[i]].astype(np.uint32).tobytes()
+        hashes[i] = int.from_bytes(blake2b(span, digest_size=8).digest(), "little")
+    return hashes
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spreads 64-bit values evenly (a bijection)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -106,4 +118,4 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray,
                  gaps: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each word, A-Z taken as a-z, and the number of words before each text (and in all)."""
     starts, ends, before = word_spans(data, offsets, gaps)
-    return span_hashes(prefix_hashes(FOLDED[data]), starts, ends), before
+    return word_hashes(FOLDED[data], starts, ends), before
