@@ -2,7 +2,8 @@
 
 For each language a suffix automaton holds a sample of labelled text.  A text is cut greedily into
 phrases, each the longest match with any part of the sample; text of the same language gives long
-matches and so few phrases.  Many stretches of text walk the automata of all languages at once,
+matches and so few phrases.  A phrase is worth what it takes to point into the sample, the logarithm
+of its length, so languages with little labelled text compete on equal terms.  Many stretches of text walk the automata of all languages at once,
 one character at a time, as numpy arrays.
 """
 
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 
 from ordergrain.llm.text_arrays import blocks, utf8_column
 
-SAMPLE_PARTS, PART_LENGTH, MOST_CHARACTERS = 200, 200, 400_000
+# A sample has SAMPLE_PARTS * PART_LENGTH characters at most.  Only with more than 64 languages are all samples
+# shorter, so that the automata of a worker process stay below a gigabyte.
+SAMPLE_PARTS, PART_LENGTH, MOST_CHARACTERS = 200, 200, 64 * 200 * 200
 STRETCH = 256
 
 FOLD = np.arange(256, dtype=np.uint8)
@@ -85,6 +88,8 @@ class CrossParser:
         self.table = np.concatenate(tables)
         self.width = self.table.shape[1]
         self.start = np.array(self.start, np.int32)[:, None]
+        worth = np.log2([len(text) + 2 for text in texts])
+        self.worth = worth / worth.max()
 
     def phrases(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number of phrases by text and language, and the length of each text in characters read."""
@@ -112,8 +117,8 @@ class CrossParser:
         return out.T + 1, sizes
 
     def predict(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best language of each text (its index) and its share in exp(-phrases) over all languages."""
-        found, _ = self.phrases(data, offsets)
+        """The best language of each text (its index) and its share in exp(-normalised phrases) over all languages."""
+        found = self.phrases(data, offsets)[0] * self.worth
         best = found.argmin(axis=1)
         return best, 1 / np.exp(np.clip(found.min(axis=1)[:, None] - found, -700, 0)).sum(axis=1)
 
@@ -126,12 +131,21 @@ def cross_parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
 
 def language_samples(docs: DataFrame, learnt: Column, key: str = "doc_id", text: str = "text",
                      lang: str = "lang") -> tuple[tuple[str, str], ...]:
-    """Labelled text of each language: SAMPLE_PARTS parts of PART_LENGTH characters at most, and no more than
-    MOST_CHARACTERS in all, from the admitted documents with the smallest hashes of their keys."""
-    place = F.pmod(F.xxhash64(F.col(key), F.lit("part")), F.greatest(F.length(text) - PART_LENGTH, F.lit(1))).cast("int")
-    parts = docs.where(learnt & F.col(lang).isNotNull() & F.col(text).isNotNull()) \
-        .select(F.col(lang).alias("lang"), F.xxhash64(F.col(key), F.col(text)).alias("h"),
-                F.substr(F.col(text), place + 1, F.lit(PART_LENGTH)).alias("part"))
+    """Labelled text of each language: up to SAMPLE_PARTS parts of PART_LENGTH characters of the admitted documents.
+
+    Where a language has many documents, each gives one part, and those with the smallest hashes are taken;
+    where it has few, each gives several, spread over the document.
+    """
+    labelled = docs.where(learnt & F.col(lang).isNotNull() & (F.length(text) > 0)) \
+        .select(F.col(lang).alias("lang"), F.xxhash64(F.col(key), F.col(text)).alias("h"), F.col(text).alias("text"))
+    wanted = labelled.groupBy("lang").agg(F.ceil(F.lit(SAMPLE_PARTS) / F.count("*")).cast("int").alias("wanted"))
+    size = F.length("text")
+    count = F.least("wanted", F.ceil(size / PART_LENGTH).cast("int"))
+    step = F.floor(size / count).cast("int")
+    shift = F.pmod("h", F.greatest(step - PART_LENGTH, F.lit(0)) + 1).cast("int")
+    parts = labelled.join(wanted, "lang").withColumn("at", F.explode(F.transform(
+        F.sequence(F.lit(0), count - 1), lambda i: i * step + shift))) \
+        .select("lang", F.xxhash64("h", "at").alias("h"), F.substr("text", F.col("at") + 1, F.lit(PART_LENGTH)).alias("part"))
     first = F.row_number().over(Window.partitionBy("lang").orderBy("h", "part"))
     rows = parts.withColumn("n", first).where(F.col("n") <= SAMPLE_PARTS).orderBy("lang", "n").collect()
     texts: dict[str, list[str]] = {}

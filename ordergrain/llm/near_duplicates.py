@@ -5,7 +5,7 @@ tokens.  So the join keeps, in turn:
 
 1. under a first order, documents that meet on a first token (rare tokens come first, so that common
    passages are never met on) and whose bitmaps differ no more than similar sets can;
-2. among those, documents that also meet under a second order;
+2. among those, documents that also meet under a second order, which is random;
 3. within the small families that are left, links whose exact Jaccard similarity is high enough.
 
 Families are searched outwards from one member at a time, so a large group of copies gives one row
@@ -137,8 +137,8 @@ def _signatures(docs: DataFrame, key: str, text: str, size: int, percent: int) -
                 count = len(tokens)
                 first = count - -(-percent * count // 100) + 1 if count else 0
                 level = levels[tokens >> np.uint64(44)].astype(np.uint64) << np.uint64(56)
-                order = [np.argpartition(level | (mixed(tokens ^ salt) >> np.uint64(8)), min(first, count - 1))[:first]
-                         if count else slice(0) for salt in ORDERS]
+                order = [np.argpartition(front | (mixed(tokens ^ salt) >> np.uint64(8)), min(first, count - 1))[:first]
+                         if count else slice(0) for front, salt in zip((level, np.uint64(0)), ORDERS, strict=True)]
                 kind = mixed((mixed(tokens).sum() + np.uint64(count)).reshape(1)).view(np.int64)[0]
                 rows.append((count, kind, parity_bits(tokens).tobytes(), *[tokens[o].view(np.int64) for o in order]))
             columns = list(zip(*rows, strict=True)) or [[]] * 5

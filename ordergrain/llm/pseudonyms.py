@@ -103,6 +103,17 @@ def _date(found: Column, secret: str) -> Column:
     return out
 
 
+def _social(found: Column, secret: str) -> Column:
+    """Permutes the valid numbers: area 1 to 899 without 666, group 1 to 99, serial 1 to 9999."""
+    part = F.transform(F.split(found, "-"), lambda x: x.cast("long"))
+    made = F.transform(F.array(part), lambda p: _permuted(
+        (p[0] - 1 - (p[0] > 666).cast("int")) * 99 + p[1] - 1, p[2] - 1, F.lit(898 * 99), F.lit(9999), secret, "social"))
+    area = lambda p: F.floor(p["a"] / 99) + 1
+    return F.transform(made, lambda p: F.concat_ws(
+        "-", F.lpad((area(p) + (area(p) >= 666).cast("int")).cast("string"), 3, "0"),
+        F.lpad((p["a"] % 99 + 1).cast("string"), 2, "0"), F.lpad((p["b"] + 1).cast("string"), 4, "0")))[0]
+
+
 def _address(found: Column, secret: str) -> Column:
     part = F.transform(F.split(found, "[.]"), lambda x: x.cast("int"))
     made = F.transform(F.array(part), lambda p: _permuted(
@@ -128,7 +139,8 @@ def pseudonym(found: Column, secret: str) -> Column:
             .when(is_kind["mail"], _named(found, r"\A(.*)(@.*)\z", 36, secret, "mail", True))
             .when(is_kind["address"], _address(found, secret))
             .when(is_kind["date"], _date(found, secret))
-            .when(is_kind["social"] | is_kind["phone"], _named(found, r"\A(\+[0-9]{1,3}[ .-]?|)(.*)\z", 10, secret, "number", False))
+            .when(is_kind["social"], _social(found, secret))
+            .when(is_kind["phone"], _named(found, r"\A(\+[0-9]{1,3}[ .-]?|)(.*)\z", 10, secret, "number", False))
             .otherwise(_card(found, secret)))
 
 
@@ -143,20 +155,20 @@ def pseudonymized(docs: DataFrame, secret: str, text: str = "text", count: str |
     nothing = F.array().cast("array<string>")
     likely = F.regexp_extract_all(F.col(text), F.lit(CARD_AHEAD), F.lit(1))  # they may overlap
     cards = F.array_distinct(F.filter(likely, lambda x: check_digit_sum(F.regexp_replace(x, "[^0-9]", "")) % 10 == 0))
-    rows = docs.withColumn("_cards", F.when(F.col(text).rlike("[0-9]{4}"), cards).otherwise(nothing))
-    card = F.concat(F.lit(f"{CARD_START}(?:"), F.array_join("_cards", "|"), F.lit(f"){CARD_END}"))
-    rows = rows.withColumn("_pieces", F.when(F.size("_cards") > 0, F.split(F.col(text), card, -1)).otherwise(F.array(text))) \
-        .withColumn("_cards", F.when(F.size("_cards") > 0, F.regexp_extract_all(F.col(text), card, F.lit(0))).otherwise(nothing))
+    rows = docs.withColumn("_cards of text", F.when(F.col(text).rlike("[0-9]{4}"), cards).otherwise(nothing))
+    card = F.concat(F.lit(f"{CARD_START}(?:"), F.array_join("_cards of text", "|"), F.lit(f"){CARD_END}"))
+    rows = rows.withColumn("_pieces of text", F.when(F.size("_cards of text") > 0, F.split(F.col(text), card, -1)).otherwise(F.array(text))) \
+        .withColumn("_cards of text", F.when(F.size("_cards of text") > 0, F.regexp_extract_all(F.col(text), card, F.lit(0))).otherwise(nothing))
     # each piece after the first follows a card
-    found = F.flatten(F.transform("_pieces", lambda piece, i: F.concat(
-        F.slice("_cards", F.greatest(i, F.lit(1)), F.when(i > 0, 1).otherwise(0)),
+    found = F.flatten(F.transform("_pieces of text", lambda piece, i: F.concat(
+        F.slice("_cards of text", F.greatest(i, F.lit(1)), F.when(i > 0, 1).otherwise(0)),
         F.regexp_extract_all(piece, F.lit(ANY_KIND), F.lit(0)))))
-    rows = rows.withColumn("_found", F.when(F.col(text).rlike(NEEDED), found).otherwise(nothing))
-    between = F.flatten(F.transform("_pieces", lambda piece: F.split(piece, ANY_KIND, -1)))
-    pairs = F.zip_with(F.transform("_found", lambda x: pseudonym(x, secret)), F.slice(between, 2, 1 << 30),
+    rows = rows.withColumn("_found in text", F.when(F.col(text).rlike(NEEDED), found).otherwise(nothing))
+    between = F.flatten(F.transform("_pieces of text", lambda piece: F.split(piece, ANY_KIND, -1)))
+    pairs = F.zip_with(F.transform("_found in text", lambda x: pseudonym(x, secret)), F.slice(between, 2, 1 << 30),
                        lambda made, after: F.concat(made, after))
-    rows = rows.withColumn(text, F.when(F.size("_found") > 0, F.concat(
+    rows = rows.withColumn(text, F.when(F.size("_found in text") > 0, F.concat(
         F.get(between, 0), F.array_join(pairs, ""))).otherwise(F.col(text)))
     if count:
-        rows = rows.withColumn(count, F.size("_found").cast("long"))
-    return rows.drop("_found", "_pieces", "_cards")
+        rows = rows.withColumn(count, F.size("_found in text").cast("long"))
+    return rows.drop("_found in text", "_pieces of text", "_cards of text")
