@@ -9,17 +9,21 @@ its input alone.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordergrain.plans import checks, daily, history, ingest, masters, models, reports, silver
+from ordergrain.plans import checks, corrections, daily, history, ingest, masters, models, people, refresh, reports, silver
 from ordergrain.plans.silver import CUSTOMER_MASTER_COLUMNS, PRODUCT_MASTER_COLUMNS
 from ordergrain.session import run_folder
 from ordergrain.sources import bronze as src
 from ordergrain.sources import landing
 from ordergrain.sources.tables import TableStore
 
+log = logging.getLogger(__name__)
+REPORTED_ERRORS = 20
+
 
 def _b(spark: SparkSession, folder: str):
     return src.read_bronze(spark, folder)
@@ -257,6 +261,21 @@ def heavy_hitter_customers(spark, folder):
     return reports.heavy_hitter_customers(_lines(spark, folder))
 
 
+def products_bought_together(spark, folder):
+    """Pairs of products that share orders, with their lift."""
+    return reports.products_bought_together(_lines(spark, folder))
+
+
+def customer_cohort_retention(spark, folder):
+    """Monthly cohorts of customers: size, active customers, retention and profit."""
+    return reports.customer_cohort_retention(_lines(spark, folder))
+
+
+def overdue_customers(spark, folder):
+    """Customers who are late with their next order by their own habit."""
+    return reports.overdue_customers(_lines(spark, folder))
+
+
 def report_profit_by_year_category(spark, folder):
     """Profit per order year and category from silver, sorted."""
     return reports.profit_by_year_category(_lines(spark, folder, products=True))
@@ -284,8 +303,8 @@ BACKFILL_SCHEMA = "load_day date, table_name string, row_count bigint, rejects b
 
 
 def new_store(spark: SparkSession, purpose: str = "lakehouse") -> TableStore:
-    """A table store in a new folder below the shared checkpoint folder, silver bucketed by key."""
-    return TableStore(spark, run_folder(spark, purpose), buckets=daily.silver_buckets(spark))
+    """A table store in a new folder below the shared checkpoint folder."""
+    return TableStore(spark, run_folder(spark, purpose))
 
 
 def build_customers_master(spark, folder, store: TableStore | None = None):
@@ -339,6 +358,23 @@ def _published(spark, folder) -> TableStore:
     return store
 
 
+def _all_silver(spark, folder) -> TableStore:
+    """A store holding all three silver tables after the last load day."""
+    store = new_store(spark)
+    daily.publish_silver(store, _b(spark, folder))
+    return store
+
+
+def apply_order_changes(spark, folder):
+    """Apply the daily change batches to silver enriched orders; one row per batch."""
+    return corrections.apply_order_changes(_all_silver(spark, folder), src.read_table_file(spark, folder, "order_changes"))
+
+
+def fill_late_master_data(spark, folder):
+    """Fill in customers and products that became known after their lines; the repaired lines."""
+    return corrections.fill_late_master_data(_all_silver(spark, folder))
+
+
 def _refresh(spark, folder, name):
     store = _published(spark, folder)
     daily.refresh_gold(store)
@@ -392,8 +428,11 @@ def parse_product_csv(spark, folder):
 
 
 def decode_customer_workbooks(spark, folder):
-    """Every non-empty cell of every customer workbook's first sheet."""
-    return landing.workbook_cells(_landing(spark, folder))
+    """Every non-empty cell of every customer workbook's first sheet; unreadable workbooks are logged."""
+    lf = _landing(spark, folder)
+    for problem in landing.workbook_errors(lf).limit(REPORTED_ERRORS).collect():
+        log.warning("cannot read %s: %s", problem.path, problem.error)
+    return landing.workbook_cells(lf)
 
 
 def normalize_landing_headers(spark, folder):
@@ -439,6 +478,11 @@ def reprocess_ingest_idempotence(spark, folder):
                                        "silver_once bigint, silver_twice bigint")
 
 
+def carry_new_order_columns(spark, folder):
+    """Load the order files of a landing folder day by day and publish silver orders with all their columns."""
+    return refresh.carry_order_columns(new_store(spark), src.read_table_file(spark, folder, "landing_drops"))
+
+
 # ----------------------------------------------------------------- history
 
 def customer_attribute_changes(spark, folder):
@@ -456,6 +500,27 @@ def category_moves(spark, folder):
     return history.category_moves(src.bronze_products(spark, folder))
 
 
+def gold_profit_history(spark, folder):
+    """Yearly gold profit after each load day, split into new lines and corrections."""
+    b = _b(spark, folder)
+    return history.gold_profit_history(b["bronze_orders"], daily.all_load_days(b))
+
+
+def _all_customers(spark, folder) -> DataFrame:
+    """Customer loads and profile forms together."""
+    return src.bronze_customers(spark, folder).unionByName(src.read_table_file(spark, folder, "customer_profiles"))
+
+
+def customer_merge_candidates(spark, folder):
+    """Pairs of customers who share a phone or an email, for review before merging."""
+    return people.customer_merge_candidates(_all_customers(spark, folder))
+
+
+def merge_duplicate_customers(spark, folder):
+    """One row per person, with all accounts merged and their order lines totalled."""
+    return people.merge_duplicate_customers(new_store(spark), _all_customers(spark, folder), _lines(spark, folder))
+
+
 def customer_duplicate_clusters(spark, folder):
     """Customers linked through a shared phone or email, as clusters."""
     return history.customer_duplicate_clusters(src.bronze_customers(spark, folder))

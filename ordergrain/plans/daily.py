@@ -40,6 +40,7 @@ from ordergrain.plans.silver import (
     silver_enriched_orders,
     type_order_values,
 )
+from ordergrain.sources.bronze import ORDER_COLUMNS
 from ordergrain.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
@@ -56,16 +57,6 @@ GOLD = {
 SILVER_ORDER = [CUSTOMERS, PRODUCTS, ORDERS]
 
 
-def silver_buckets(spark) -> dict[str, tuple[list[str], int]]:
-    """Bucketing of the keyed silver tables whose keys are never NULL.
-
-    The bucket count follows ``spark.sql.shuffle.partitions``, which a cluster
-    sizes to its data; the upsert of a day then moves only that day's rows.
-    """
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return {ORDERS: (["row_id"], n), CUSTOMERS: (["customer_id"], n)}
-
-
 def _as_date(day) -> dt.date:
     return dt.date.fromisoformat(day) if isinstance(day, str) else day
 
@@ -92,7 +83,7 @@ def build_customers_day(store: TableStore, customers: DataFrame, day) -> tuple[i
     clean, rejects = _day_batch(store, customers, day, ["customer_id"], "customers")
     latest = latest_per_key(clean, ["customer_id"])
     src = clean_customers(latest).withColumnRenamed(STAMP, "_loaded_at").withColumn(STAMP, run_time())
-    return store.upsert(CUSTOMERS, src, ["customer_id"], null_safe=False, newest="_loaded_at"), rejects
+    return store.upsert(CUSTOMERS, src, ["customer_id"], newest="_loaded_at"), rejects
 
 
 def build_products_day(store: TableStore, products: DataFrame, day) -> tuple[int, int]:
@@ -141,8 +132,9 @@ def build_orders_day(store: TableStore, bronze: dict[str, DataFrame], day) -> tu
     else:
         out = out.withColumn("category", F.lit(None).cast("string")) \
                  .withColumn("sub_category", F.lit(None).cast("string"))
-    src = out.select(*ENRICHED_COLUMNS, F.lit(_as_date(day)).alias("load_day"), run_time().alias(STAMP))
-    return store.upsert(ORDERS, src, ["row_id"], null_safe=False, newest="load_day"), rejects
+    more = [c for c in clean.columns if c not in ORDER_COLUMNS]  # whatever else the order files held
+    src = out.select(*ENRICHED_COLUMNS, *more, F.lit(_as_date(day)).alias("load_day"), run_time().alias(STAMP))
+    return store.upsert(ORDERS, src, ["row_id"], newest="load_day"), rejects
 
 
 def refresh_gold(store: TableStore) -> dict[str, int]:

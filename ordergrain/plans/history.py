@@ -13,11 +13,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordergrain.operators.dedup import latest_per_key
 from ordergrain.plans.silver import (
     clean_customers,
     customer_day_states,
     label_categories,
     product_day_states,
+    type_order_values,
+    with_load_day,
 )
 
 TRACKED_CUSTOMER_COLUMNS = ["customer_name", "email", "phone", "address", "segment", "country",
@@ -111,6 +114,36 @@ def customer_duplicate_clusters(customers: DataFrame) -> DataFrame:
                         "cluster_size"))
 
 
+def gold_profit_history(orders: DataFrame, days: list) -> DataFrame:
+    """Yearly profit after each refresh day, and how much of its change new lines and corrections made.
+
+    Each version of a line is an entry: it withdraws what the version before gave to its year, and adds its own.  A
+    running sum over the days' entries per year then gives every day's totals without replaying any day.
+    """
+    states = type_order_values(latest_per_key(with_load_day(orders.where("row_id is not null")), ["row_id", "load_day"]))
+    version = F.struct(F.year("order_date").alias("year"), "profit")
+    before = F.lag("now").over(Window.partitionBy("row_id").orderBy("load_day"))
+    moves = states.select("row_id", "load_day", version.alias("now")).withColumn("before", before)
+    entry = lambda of, sign, new: F.struct(
+        F.col(f"{of}.year").alias("year"), (F.coalesce(f"{of}.profit", F.lit(0)) * sign).alias("change"), F.lit(sign).alias("lines"),
+        (F.col(f"{of}.profit").isNotNull().cast("int") * sign).alias("values"), new.alias("new"))
+    added, withdrawn = entry("now", 1, F.col("before").isNull()), entry("before", -1, F.lit(False))
+    entries = moves.select("load_day", F.explode(F.when(F.col("before").isNull(), F.array(added)).otherwise(
+        F.array(added, withdrawn))).alias("e")).select("load_day", "e.*")
+    daily = entries.groupBy("load_day", "year").agg(
+        F.sum("change").alias("change"), F.sum(F.when(F.col("new"), F.col("change")).otherwise(0)).alias("from_new_lines"),
+        F.sum("lines").alias("lines"), F.sum("values").alias("values"))
+    every = daily.select("year").distinct().select("year", F.explode(F.array(*[F.lit(d) for d in days])).alias("load_day"))
+    grid = every.alias("g").join(daily.alias("d"), F.expr("g.year <=> d.year and g.load_day = d.load_day"), "left")
+    so_far = Window.partitionBy("g.year").orderBy("g.load_day")
+    total = lambda c: F.sum(c).over(so_far)
+    money = lambda c: F.coalesce(c, F.lit(0)).cast("decimal(28,2)")
+    return grid.select(F.col("g.load_day"), F.col("g.year"), total("lines").alias("lines"),
+                       F.when(total("values") > 0, total("change")).cast("decimal(28,2)").alias("profit_by_year"),
+                       money(F.col("change")).alias("change"), money(F.col("from_new_lines")).alias("from_new_lines"),
+                       money(F.col("change") - F.col("from_new_lines")).alias("from_corrections")).where("lines > 0").drop("lines")
+
+
 # ------------------------------------------------------ reference SQL (DuckDB)
 
 def _history_sql():

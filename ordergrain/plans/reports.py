@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ordergrain.functions.text import fill_missing
 from ordergrain.functions.values import month_start, profit_total, round_total
+from ordergrain.operators.pairs import sharing_pairs
 from ordergrain.operators.ranking import global_position
 from ordergrain.plans.silver import ENRICHED_LINES_SQL
 
@@ -469,3 +470,66 @@ def gold_reconciliation(gold: dict[str, DataFrame], lines: DataFrame) -> DataFra
                       F.coalesce(F.col("gold_total") == silver_total,
                                  F.col("gold_total").isNull() & silver_total.isNull())
                       .alias("matches"))
+
+
+# ---------------------------------------------------------- customer behaviour
+
+def products_bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, how many orders do, and how much more often than chance (lift)."""
+    held = lines.select("order_id", "product_id").dropna().distinct()
+    orders = held.groupBy("product_id").agg(F.count("*").alias("orders"))
+    pairs = sharing_pairs(held, "product_id", "order_id").groupBy("item_1", "item_2").agg(F.count("*").alias("orders_together"))
+    named = lambda i: orders.select(F.col("product_id").alias(f"item_{i}"), F.col("orders").alias(f"orders_{i}"))
+    every = held.agg(F.count_distinct("order_id")).scalar()
+    return pairs.join(named(1), "item_1").join(named(2), "item_2").select(
+        F.col("item_1").alias("product_1"), F.col("item_2").alias("product_2"), "orders_together", "orders_1", "orders_2",
+        (F.col("orders_together").cast("double") * every / (F.col("orders_1") * F.col("orders_2"))).alias("lift"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _with_lines(
+    "WITH held AS (SELECT DISTINCT order_id, product_id FROM lines WHERE order_id IS NOT NULL AND product_id IS NOT NULL), "
+    "n AS (SELECT product_id, count(*) AS orders FROM held GROUP BY 1) "
+    "SELECT a.product_id, b.product_id, count(*), any_value(x.orders), any_value(y.orders), CAST(count(*) AS DOUBLE) * "
+    "(SELECT count(DISTINCT order_id) FROM held) / (any_value(x.orders) * any_value(y.orders)) FROM held a JOIN held b "
+    "ON a.order_id = b.order_id AND a.product_id < b.product_id JOIN n x ON x.product_id = a.product_id "
+    "JOIN n y ON y.product_id = b.product_id GROUP BY 1, 2")
+
+
+def customer_cohort_retention(lines: DataFrame) -> DataFrame:
+    """Customers by the month of their first order: how many order again in each later month, and with what profit."""
+    monthly = lines.where("customer_id is not null and order_date is not null") \
+        .groupBy("customer_id", month_start(F.col("order_date")).alias("month")).agg(F.sum("profit").alias("profit"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))  # one row per customer and month by now
+    active = monthly.withColumn("cohort_month", first).groupBy(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("month_number")) \
+        .agg(F.count("*").alias("active"), round_total(F.sum("profit")).alias("profit"))
+    size = F.first("active").over(Window.partitionBy("cohort_month").orderBy("month_number"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_month", "month_number", "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("retention"), "profit")
+
+
+CUSTOMER_COHORT_RETENTION_SQL = _with_lines(
+    "WITH dated AS (SELECT *, date_trunc('month', min(order_date) OVER (PARTITION BY customer_id)) AS cohort FROM lines "
+    "WHERE customer_id IS NOT NULL AND order_date IS NOT NULL), "
+    "sizes AS (SELECT cohort, count(DISTINCT customer_id) AS n FROM dated GROUP BY 1) "
+    "SELECT CAST(d.cohort AS DATE), CAST(date_diff('month', d.cohort, date_trunc('month', order_date)) AS INTEGER), "
+    "any_value(n), count(DISTINCT customer_id), count(DISTINCT customer_id) / any_value(n), "
+    f"{_PROFIT_SQL} FROM dated d JOIN sizes s ON s.cohort = d.cohort GROUP BY 1, 2, d.cohort")
+
+
+def overdue_customers(lines: DataFrame) -> DataFrame:
+    """Customers with two order days or more: their usual gap between orders, and how long the next one is overdue."""
+    days = lines.where("customer_id is not null and order_date is not null").select("customer_id", "order_date").distinct()
+    gap = F.date_diff("order_date", F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date")))
+    per = days.withColumn("gap", gap).groupBy("customer_id").agg(
+        F.count("*").alias("order_days"), F.max("order_date").alias("last_order"), F.median("gap").alias("usual_gap"))
+    since = F.date_diff(days.agg(F.max("order_date")).scalar(), "last_order")
+    return per.where("order_days > 1").withColumn("days_since", since).withColumn(
+        "overdue", F.col("days_since") / F.col("usual_gap"))
+
+
+OVERDUE_CUSTOMERS_SQL = _with_lines(
+    "WITH days AS (SELECT DISTINCT customer_id, order_date FROM lines WHERE customer_id IS NOT NULL AND order_date IS NOT NULL), "
+    "gaps AS (SELECT *, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap FROM days) "
+    "SELECT customer_id, count(*), max(order_date), median(gap), (SELECT max(order_date) FROM days) - max(order_date) AS since, "
+    "since / median(gap) FROM gaps GROUP BY 1 HAVING count(*) > 1")

@@ -25,6 +25,7 @@ from ordergrain.functions.text import (
 from ordergrain.functions.values import load_day, parse_amount, parse_date
 from ordergrain.operators.asof import resolve_versions
 from ordergrain.operators.dedup import latest_per_key
+from ordergrain.sources.bronze import ORDER_COLUMNS
 
 STAMP = "_processing_date"
 # Partition column of bronze tables written by the loads (UTC load day).
@@ -202,6 +203,19 @@ def silver_enriched_orders(orders: DataFrame, customers: DataFrame, products: Da
     return enriched_lines(orders, customers, products, day).withColumn(STAMP, run_time())
 
 
+def orders_with_all_columns(orders: DataFrame) -> DataFrame:
+    """The current version of every order line with each column that bronze holds.
+
+    Columns that the layout does not name come last.  Bronze has them as text; those whose values are all whole
+    numbers become BIGINT.  A value that the current version lacks is NULL, whatever older versions had.
+    """
+    more = [c for c in orders.columns if c not in ORDER_COLUMNS]
+    whole = orders.agg(F.lit(True), *[F.bool_and(F.col(c).rlike(r"\A-?[0-9]{1,18}\z")) for c in more]).first()[1:]
+    lines = type_order_values(latest_per_key(orders.where("row_id is not null"), ["row_id"]))
+    return lines.select(*[c for c in ORDER_COLUMNS if c != STAMP],
+                        *[F.col(c).cast("bigint" if numbers else "string") for c, numbers in zip(more, whole, strict=True)])
+
+
 # ------------------------------------------------------ reference SQL (DuckDB)
 # The same rules written as plain SQL over the bronze tables, used by the tests
 # to check the DataFrame plans above.

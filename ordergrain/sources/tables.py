@@ -1,20 +1,19 @@
 """Catalog tables on plain Parquet: append, replace, upsert and registration.
 
 Each silver or gold table lives in its own folder as numbered versions
-(``v000001``, ``v000002``, ...).  A write always goes to a new version folder
-and only a version whose job committed -- marked by Spark's ``_SUCCESS`` file --
-is ever read or registered.  So a write that stopped half way never becomes
-visible, a reader never sees a table that is being rewritten, and a re-run
-simply writes the next version.  Old and incomplete versions are left in place
-(they are the table's history); nothing here deletes data.
+(``v000001``, ``v000002``, ...).  A write always goes to a new folder and only a
+folder whose job committed -- marked by Spark's ``_SUCCESS`` file -- is ever read
+or registered.  So a write that stopped half way never becomes visible, a reader
+never sees a table that is being rewritten, and a re-run simply writes the next
+folder.  Old and incomplete folders are left in place; nothing here deletes data.
+
+An upsert writes its batch only, as changes beside the current version
+(``v000002-changes``).  Readers take the newest change of each key over the stored
+row; every few batches the changes so far are written together with the new one.  Once the changes are no longer small beside the version, the next upsert
+writes both together as a new version, so over time each row is rewritten few times.
 
 Bronze tables are append-only and partitioned by load day, so a day's batch is
 read by partition pruning.
-
-Without a table format that supports row-level MERGE, an upsert rewrites the
-table: an anti-join of the current version with the source keys, plus the
-source rows.  With a MERGE-capable format the same :func:`upsert` contract
-would apply touched files only.
 """
 
 from __future__ import annotations
@@ -22,39 +21,30 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v(\d{6})$")
 COMMIT_MARKER = "_SUCCESS"
+DELETED = "_deleted"
+LOAD = "_load"
+MOST_CHANGES = 6
+TOGETHER = "-all"
 
 
-def _not_older(source: DataFrame, target: DataFrame, keys: Sequence[str], newest: str | None) -> DataFrame:
-    """Rows of ``source`` without those whose stored row is higher in ``newest`` (all rows if that is None)."""
-    if newest is None:
-        return source
-    stored = target.select(*[F.col(c).alias(f"_stored_{c}") for c in [*keys, newest]])
-    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in keys])
-    return source.join(stored, same & (F.col(f"_stored_{newest}") > F.col(newest)), "left_anti")
+def _same_keys(keys: Sequence[str]) -> str:
+    return " AND ".join(f"s.`{k}` <=> c.`{k}`" for k in keys)
 
 
 class TableStore:
     """Versioned Parquet tables under ``root``, registered in the session catalog."""
 
-    def __init__(self, spark: SparkSession, root: str,
-                 buckets: dict[str, tuple[list[str], int]] | None = None):
-        """``buckets`` maps table names to (key columns, bucket count) for keyed tables.
-
-        A bucketed table is written with ``bucketBy`` on its key and read through
-        the catalog, so an upsert joins the stored rows without shuffling them:
-        only the new rows are hash-partitioned to the same buckets.
-        """
+    def __init__(self, spark: SparkSession, root: str, rewrite_share: float = 0.5):
+        """``rewrite_share``: how large a table's changes may grow, as a share of the table, before it is rewritten."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self._wanted_buckets = dict(buckets or {})
-        self._registered: dict[str, str] = {}
+        self.rewrite_share = rewrite_share
         if not spark.sparkContext.getCheckpointDir():
             # Upserts checkpoint their input batch; without a session setting the
             # store keeps those checkpoints beside its own tables.
@@ -69,21 +59,6 @@ class TableStore:
         """``silver.customers_master`` lives in ``<root>/silver/customers_master``."""
         return f"{self.root}/{name.replace('.', '/')}"
 
-    def bucketing(self, name: str) -> tuple[list[str], int] | None:
-        """Key columns and bucket count of a table, or None.
-
-        The count is fixed by the table's first use and kept beside its
-        versions, so later sessions read and write the same buckets whatever
-        they would choose themselves.
-        """
-        if name not in self._wanted_buckets:
-            return None
-        keys, wanted = self._wanted_buckets[name]
-        place = f"{self.folder(name)}/_buckets"
-        if not self._exists(place):
-            self._fs.mkdirs(self._Path(f"{place}/{wanted}"))
-        return keys, int(self._fs.listStatus(self._Path(place))[0].getPath().getName())
-
     def _exists(self, path: str) -> bool:
         return self._fs.exists(self._Path(path))
 
@@ -114,46 +89,66 @@ class TableStore:
         n = (vs[-1][0] + 1) if vs else 1
         return f"{self.folder(name)}/v{n:06d}"
 
+    def _next_change_path(self, version: str, keys: Sequence[str]) -> str:
+        base = f"{version}-changes/{'+'.join(keys)}"
+        return f"{base}/c{len(self._fs.listStatus(self._Path(base))) + 1 if self._exists(base) else 1:06d}"
+
+    def _bytes(self, path: str) -> int:
+        return self._fs.getContentSummary(self._Path(path)).getLength() if self._exists(path) else 0
+
+    def changes(self, name: str) -> tuple[list[str], list[str]]:
+        """Key columns and committed changes, oldest first, that apply to a table's current version."""
+        base = f"{self.current_path(name)}-changes"
+        if not self._exists(base):
+            return [], []
+        # the folder between names the keys, so that any reader knows them
+        keys = self._fs.listStatus(self._Path(base))[0].getPath().getName()
+        found = [f"{base}/{keys}/{s.getPath().getName()}" for s in self._fs.listStatus(self._Path(f"{base}/{keys}"))]
+        found = sorted(p for p in found if self._exists(f"{p}/{COMMIT_MARKER}"))
+        whole = [i for i, p in enumerate(found) if p.endswith(TOGETHER)]  # these hold all changes before them
+        return keys.split("+"), found[whole[-1] if whole else 0:]
+
     # ----------------------------------------------------------------- reads
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
+    def _query(self, name: str) -> str:
+        """SQL for a table's rows: those of its version without changed keys, and the newest change of each key."""
+        stored = f"SELECT * FROM parquet.`{self.current_path(name)}`"
+        keys, parts = self.changes(name)
+        if not parts:
+            return stored
+        return (f"{self._changed(keys, parts)} SELECT s.* FROM ({stored}) s LEFT ANTI JOIN changed c ON {_same_keys(keys)} "
+                f"UNION ALL SELECT * EXCEPT ({DELETED}) FROM changed WHERE NOT {DELETED}")
+
+    @staticmethod
+    def _changed(keys: Sequence[str], parts: list[str]) -> str:
+        """The newest change of each key, as a common table expression."""
+        every = " UNION ALL ".join(f"SELECT *, {i} AS _part FROM parquet.`{p}`" for i, p in enumerate(parts))
+        rank = f"row_number() OVER (PARTITION BY {', '.join(f'`{k}`' for k in keys)} ORDER BY _part DESC)"
+        return (f"WITH changed AS (SELECT * EXCEPT (_rank, _part) FROM (SELECT *, {rank} AS _rank FROM ({every})) "
+                f"WHERE _rank = 1)")
+
     def read(self, name: str) -> DataFrame | None:
-        path = self.current_path(name)
-        if path is None:
-            return None
-        if self.bucketing(name):
-            if self._registered.get(name) != path:
-                self.register(name, path)
-            return self.spark.table(name)
-        return self.spark.read.parquet(path)
+        return self.spark.sql(self._query(name)) if self.exists(name) else None
 
     def count(self, name: str) -> int:
         df = self.read(name)
         return 0 if df is None else df.count()
 
     # ---------------------------------------------------------------- writes
-    def replace(self, name: str, df: DataFrame, placed: bool = False) -> int:
-        """Write ``df`` as the table's next version, point the catalog at it; return its rows.
-
-        The row count is observed during the write itself, so no second job
-        reads the new version back to count it.  ``placed`` says that the rows
-        already lie by bucket; else a bucketed table's rows are brought together
-        first, so that each bucket is one file.
-        """
-        path = self.next_version_path(name)
-        bucketing = self.bucketing(name)
-        if bucketing and not placed:
-            df = df.repartition(bucketing[1], *bucketing[0])
+    def _written(self, df: DataFrame, path: str) -> int:
+        """Write ``df`` to a new folder; return its rows, observed during the write."""
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        if bucketing:
-            self._write_bucketed(name, counted, path)
-        else:
-            counted.write.mode("errorifexists").parquet(path)
-        self.register(name, path)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         return int(obs.get["rows"])
 
+    def replace(self, name: str, df: DataFrame) -> int:
+        """Write ``df`` as the table's next version, point the catalog at it; return its rows."""
+        rows = self._written(df, self.next_version_path(name))
+        self.register(name)
+        return rows
+
     def replace_part(self, name: str, part: str, df: DataFrame) -> int:
         """Write a new version of one part of a table (such as one load day); return its rows.
 
@@ -162,11 +157,7 @@ class TableStore:
         deletes the earlier version.  Parts are not registered in the catalog;
         :meth:`read_parts` reads the newest committed version of each.
         """
-        sub = f"{name}.{part}"
-        path = self.next_version_path(sub)
-        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        return int(obs.get["rows"])
+        return self._written(df, self.next_version_path(f"{name}.{part}"))
 
     def read_parts(self, name: str) -> DataFrame | None:
         """The newest committed version of every part of ``name``, as one DataFrame."""
@@ -181,95 +172,77 @@ class TableStore:
                     paths.append(current)
         return self.spark.read.parquet(*paths) if paths else None
 
-    def _write_bucketed(self, name: str, df: DataFrame, path: str) -> None:
-        """Write one version with the table's bucketing, through a short-lived catalog entry.
+    def upsert(self, name: str, source: DataFrame, keys: Sequence[str], newest: str | None = None) -> int:
+        """Replace rows whose keys match ``source`` and insert the rest; return the table's rows after it.
 
-        ``bucketBy`` is only available on catalog writes, so the version is
-        saved as an external staging table at ``path`` whose entry is dropped
-        afterwards (dropping an external table keeps its files).
-        """
-        keys, n = self.bucketing(name)
-        db = name.split(".")[0]
-        staging = f"{db}.{name.split('.')[1]}__{path.rsplit('/', 1)[1]}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-        (df.write.mode("errorifexists").format("parquet").bucketBy(n, *keys).sortBy(*keys)
-           .option("path", path).saveAsTable(staging))
-        self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
-
-    def upsert(self, name: str, source: DataFrame, keys: Sequence[str],
-               null_safe: bool = True, newest: str | None = None) -> int:
-        """Replace rows whose keys match ``source``, insert the rest; nothing is deleted.
-
-        With ``null_safe`` a NULL key matches NULL.  Keys that are never NULL
-        (``null_safe=False``) allow a plain equi-join, which a table bucketed
-        on those keys runs without shuffling the stored rows.  ``source`` must
-        hold one row per key, else a ValueError is raised; the first load of a
-        table is a plain write.  With ``newest``, a stored row stays when its value
-        in that column is higher than the new row's.
-        Returns the table's rows after the upsert.
+        A NULL key matches NULL.  ``source`` must hold one row per key, else a ValueError is raised and the table
+        stays as it was.  Rows with a true ``_deleted`` column remove their key instead.  With ``newest``, a
+        stored row stays when its value in that column is higher than the new row's.  Only the batch is
+        written, unless the table's changes have outgrown it or the batch brings new columns.
         """
-        target, bucketing = self.read(name), self.bucketing(name)
         source = source.checkpoint()
         if source.groupBy(*keys).count().where("count > 1").limit(1).count():
             raise ValueError(f"several new rows of {name} have the same {', '.join(keys)}")
+        if DELETED not in source.columns:
+            source = source.withColumn(DELETED, F.lit(False))
+        target = self.read(name)
         if target is None:
-            return self.replace(name, source)
-        if bucketing and bucketing[0] == list(keys) and not null_safe:
-            # Co-located: the stored rows stay in their buckets; only the new
-            # rows are hash-partitioned to match before the anti-join.
-            # The batch is checkpointed once (it feeds both the join and the
-            # union) and keeps its hash partitioning through the checkpoint.
-            n = bucketing[1]
-            src = source.select(*target.columns).repartition(n, *keys)
-            src = _not_older(src, target, keys, newest).checkpoint()
-            kept = target.join(src.select(*keys), list(keys), "left_anti")
-            return self.replace(name, kept.unionByName(src), placed=True)
-        source = _not_older(source, target, keys, newest).checkpoint()
-        src_keys = source.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
-        cond = reduce(lambda a, b: a & b,
-                      [target[k].eqNullSafe(src_keys[f"_k_{k}"]) for k in keys])
-        kept = target.join(src_keys, cond, "left_anti")
-        return self.replace(name, kept.unionByName(source.select(*target.columns)))
-
-    def append(self, name: str, df: DataFrame, partition_by: str) -> str:
-        """Append rows to a partitioned table (bronze), creating it when absent."""
-        path = self.folder(name)
-        current = self.read_appended(name)
+            return self.replace(name, source.where(~F.col(DELETED)).drop(DELETED))
+        same = F.expr(_same_keys(keys))
+        if newest is not None:
+            later = target.alias("s").join(source.alias("c"), same & (F.col(f"s.{newest}") > F.col(f"c.{newest}"))) \
+                .select(*[f"c.{k}" for k in keys])
+            source = source.alias("s").join(later.alias("c"), same, "left_anti").checkpoint()
+        path, (used, parts) = self.current_path(name), self.changes(name)
+        outgrown = sum(map(self._bytes, parts)) > self.rewrite_share * self._bytes(path)
+        if outgrown or set(source.columns) != {*target.columns, DELETED} or (used and used != list(keys)):
+            kept = target.alias("s").join(source.alias("c"), same, "left_anti")
+            rows = kept.unionByName(source.where(~F.col(DELETED)).drop(DELETED), allowMissingColumns=True)
+            return self.replace(name, rows)
+        source, place = source.select(*target.columns, DELETED), self._next_change_path(path, keys)
+        if len(parts) >= MOST_CHANGES:
+            before = self.spark.sql(f"{self._changed(keys, parts)} SELECT * FROM changed").alias("s")
+            source, place = before.join(source.alias("c"), same, "left_anti").unionByName(source), place + TOGETHER
+        self._written(source, place)
+        self.register(name)
+        return self.count(name)
+
+    def append(self, name: str, df: DataFrame, partition_by: str, load: str | None = None) -> str:
+        """Append rows to a partitioned table (bronze), creating it when absent.
+
+        Columns that the table does not have yet are added; rows stored before have NULL there.  A column may
+        not change its type.  Every append has its own partition, named ``load`` if given: appending a load
+        that the table already holds does nothing, so a load can be run again.
+        """
+        path, current = self.folder(name), self.read_appended(name)
+        if current is None and df.isEmpty():
+            return path
         if current is not None:
-            want = [c for c in current.columns]
-            have = [c for c in df.columns]
-            if sorted(want) != sorted(have):
-                raise ValueError(f"schema of {name} is {want}, the new rows have {have}")
-            df = df.select(*want)
-        df.write.mode("append").partitionBy(partition_by).parquet(path)
-        self.register(name, path, partitioned=True)
+            if load is not None and current.where(F.col(LOAD) == load).limit(1).count():
+                return path
+            stored = {f.name: f.dataType for f in current.schema}
+            changed = [f.name for f in df.schema if f.dataType != stored.get(f.name, f.dataType)]
+            if changed:
+                raise ValueError(f"{name} has other types for {', '.join(changed)}")
+        rows = df.withColumn(LOAD, F.lit(load or f"x{uuid.uuid4().hex}"))
+        rows.write.mode("append").partitionBy(partition_by, LOAD).parquet(path)
+        self._register_appended(name, path)
         return path
 
     def read_appended(self, name: str) -> DataFrame | None:
+        """All rows of an append-only table, with every column that any load brought."""
         path = self.folder(name)
-        if not self._exists(path):
-            return None
-        return self.spark.read.parquet(path)
+        return self.spark.read.option("mergeSchema", True).parquet(path) if self._exists(path) else None
 
     # --------------------------------------------------------------- catalog
-    def register(self, name: str, path: str, partitioned: bool = False) -> None:
-        """Create the database and an external table at ``path``, or repoint it."""
-        db = name.split(".")[0]
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-        if self.bucketing(name):
-            # Re-created on each registration so the catalog's bucket spec and
-            # schema always describe the files at ``path``.
-            keys, n = self.bucketing(name)
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            ddl = self.spark.read.parquet(path).schema.toDDL()
-            cols = ", ".join(keys)
-            self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet CLUSTERED BY ({cols}) "
-                           f"SORTED BY ({cols}) INTO {n} BUCKETS LOCATION '{path}'")
-        elif self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        else:
-            self.spark.catalog.createTable(name, path=path, source="parquet")
-        if partitioned:
-            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        self.spark.sql(f"REFRESH TABLE {name}")
-        self._registered[name] = path
+    def register(self, name: str) -> None:
+        """Let the catalog's ``name`` show the table's current rows."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self._query(name)}")
+
+    def _register_appended(self, name: str, path: str) -> None:
+        """Create the database and an external table at ``path``, or bring its columns and partitions up to date."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")  # an external table: its files stay
+        self.spark.catalog.createTable(name, path=path, source="parquet", mergeSchema="true")
+        self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")

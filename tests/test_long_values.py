@@ -21,9 +21,13 @@ def test_order_json_with_long_texts(spark):
     assert rows[2].obj["Profit"] == "-12.2600"
 
 
-def test_product_csv_with_a_long_field():
-    header, records, error = landing.split_csv(b'Product ID,Name\nA,"' + b"n" * 200_000 + b'"\n')
-    assert error is None and len(records[0][1][1]) == 200_000
+def test_product_csv_with_long_and_many_quoted_values(spark):
+    text = ('\ufeffProduct ID,Product Name,State\r\nA,"' + "n" * 200_000 + '",\n\nB,"' + '""' * 50_000 + '","two\r\nlines, ""x"""\n'
+            + "C" + "," * 20_000)
+    files = spark.createDataFrame([("a.csv", "csv", bytearray(text.encode()))], "path string, format string, content binary")
+    rows = landing.parse_product_csv(files).orderBy("record_number").collect()
+    assert [(r.product_id, len(r.product_name or ""), r.state, r.bad_fields) for r in rows] == [
+        ("A", 200_000, None, False), ("B", 50_000, 'two\r\nlines, "x"', False), ("C", 0, None, True)]
 
 
 def test_line_breaks_at_the_end_of_values(spark):

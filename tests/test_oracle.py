@@ -45,6 +45,9 @@ CASES = {
                                    history.CUSTOMER_ATTRIBUTE_CHANGES_SQL, False),
     "customer_history_scd2": (jobs.customer_history_scd2, history.CUSTOMER_HISTORY_SCD2_SQL, False),
     "category_moves": (jobs.category_moves, history.CATEGORY_MOVES_SQL, False),
+    "products_bought_together": (jobs.products_bought_together, reports.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
+    "customer_cohort_retention": (jobs.customer_cohort_retention, reports.CUSTOMER_COHORT_RETENTION_SQL, False),
+    "overdue_customers": (jobs.overdue_customers, reports.OVERDUE_CUSTOMERS_SQL, False),
     "profit_by_country": (jobs.profit_by_country, reports.PROFIT_BY_COUNTRY_SQL, False),
     "profit_by_year_month": (jobs.profit_by_year_month, reports.PROFIT_BY_YEAR_MONTH_SQL, False),
     "profit_rollup_category_subcategory": (jobs.profit_rollup_category_subcategory,

@@ -18,15 +18,15 @@ from tests.conftest import canon_rows, data_dir
 ODD = "odd"
 
 
-def _store(spark, bucketed=False):
+def _store(spark, rewrite_share=0.5):
     root = tempfile.mkdtemp(prefix="store-", dir=os.environ.get("TMPDIR", "/tmp"))
-    return TableStore(spark, root, buckets=daily.silver_buckets(spark) if bucketed else None)
+    return TableStore(spark, root, rewrite_share)
 
 
-@pytest.mark.parametrize("bucketed", [False, True])
-def test_replay_equals_one_pass(spark, bucketed):
+@pytest.mark.parametrize("rewrite_share", [-1, 1000])  # always rewritten, and changes only
+def test_replay_equals_one_pass(spark, rewrite_share):
     b = src.read_bronze(spark, data_dir(ODD))
-    store = _store(spark, bucketed)
+    store = _store(spark, rewrite_share)
     rows = daily.backfill_all_batches(store, b)
     assert rows, "no load days"
     replayed = store.read(daily.ORDERS).drop("_processing_date")
@@ -47,14 +47,11 @@ def test_replay_equals_one_pass(spark, bucketed):
 def test_rerun_after_half_written_version(spark):
     b = src.read_bronze(spark, data_dir(ODD))
     days = daily.all_load_days(b)
-    once, again = _store(spark), _store(spark, bucketed=True)
+    once, again = _store(spark), _store(spark)
     for d in days[:2]:
         daily.run_daily_batch(once, b, d)
     daily.run_daily_batch(again, b, days[0])
     daily.build_customers_day(again, b["bronze_customers"], days[1])
-    bucket_files = [f for f in os.listdir(again.current_path(daily.CUSTOMERS).replace("file:", ""))
-                    if f.endswith(".parquet")]
-    assert all("_0000" in f for f in bucket_files)
     half = again.next_version_path(daily.PRODUCTS)
     os.makedirs(half)
     with open(os.path.join(half, "part-00000.parquet"), "wb") as fh:
@@ -101,9 +98,9 @@ def _three_days(spark):
     }
 
 
-@pytest.mark.parametrize("bucketed", [False, True])
-def test_rerun_of_an_earlier_day_changes_nothing(spark, bucketed):
-    b, store = _three_days(spark), _store(spark, bucketed)
+@pytest.mark.parametrize("rewrite_share", [-1, 1000])  # always rewritten, and changes only
+def test_rerun_of_an_earlier_day_changes_nothing(spark, rewrite_share):
+    b, store = _three_days(spark), _store(spark, rewrite_share)
     days = daily.all_load_days(b)
     assert len(days) == 3
     for day in days:
