@@ -172,6 +172,12 @@ class TableStore:
                     paths.append(current)
         return self.spark.read.parquet(*paths) if paths else None
 
+    def _staged(self, df: DataFrame) -> DataFrame:
+        """The same rows, written once, so that the steps of an upsert do not compute them again."""
+        path = f"{self.root}/incoming/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     def upsert(self, name: str, source: DataFrame, keys: Sequence[str], newest: str | None = None) -> int:
         """Replace rows whose keys match ``source`` and insert the rest; return the table's rows after it.
 
@@ -180,8 +186,8 @@ class TableStore:
         stored row stays when its value in that column is higher than the new row's.  Only the batch is
         written, unless the table's changes have outgrown it or the batch brings new columns.
         """
-        source = source.checkpoint()
-        if source.groupBy(*keys).count().where("count > 1").limit(1).count():
+        source = self._staged(source)
+        if not source.groupBy(*keys).count().where("count > 1").isEmpty():
             raise ValueError(f"several new rows of {name} have the same {', '.join(keys)}")
         if DELETED not in source.columns:
             source = source.withColumn(DELETED, F.lit(False))
@@ -189,10 +195,10 @@ class TableStore:
         if target is None:
             return self.replace(name, source.where(~F.col(DELETED)).drop(DELETED))
         same = F.expr(_same_keys(keys))
-        if newest is not None:
+        if newest is not None and not target.where(F.col(newest) > source.agg(F.min(newest)).scalar()).isEmpty():
             later = target.alias("s").join(source.alias("c"), same & (F.col(f"s.{newest}") > F.col(f"c.{newest}"))) \
                 .select(*[f"c.{k}" for k in keys])
-            source = source.alias("s").join(later.alias("c"), same, "left_anti").checkpoint()
+            source = source.alias("s").join(later.alias("c"), same, "left_anti")
         path, (used, parts) = self.current_path(name), self.changes(name)
         outgrown = sum(map(self._bytes, parts)) > self.rewrite_share * self._bytes(path)
         if outgrown or set(source.columns) != {*target.columns, DELETED} or (used and used != list(keys)):
