@@ -143,7 +143,7 @@ def language_samples(docs: DataFrame, learnt: Column, key: str = "doc_id", text:
     count = F.least("wanted", F.ceil(size / PART_LENGTH).cast("int"))
     step = F.floor(size / count).cast("int")
     shift = F.pmod("h", F.greatest(step - PART_LENGTH, F.lit(0)) + 1).cast("int")
-    parts = labelled.join(wanted, "lang").withColumn("at", F.explode(F.transform(
+    parts = labelled.join(F.broadcast(wanted), "lang").withColumn("at", F.explode(F.transform(
         F.sequence(F.lit(0), count - 1), lambda i: i * step + shift))) \
         .select("lang", F.xxhash64("h", "at").alias("h"), F.substr("text", F.col("at") + 1, F.lit(PART_LENGTH)).alias("part"))
     first = F.row_number().over(Window.partitionBy("lang").orderBy("h", "part"))
