@@ -23,6 +23,7 @@ from ordergrain.llm.text_arrays import blocks, ragged_index, utf8_column
 from ordergrain.session import run_folder
 
 FREQUENT_PAIRS = 1 << 19
+BLOCK_BYTES = 1 << 19  # of text aligned at a time; some 100 bytes of memory for each
 
 
 class TokenBytes:
@@ -90,7 +91,7 @@ def _aligned(texts: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges, one, (library, two) = pair_merges(file_text), _byte_level(file_text), _pieces(model)
         for batch in batches:
-            for first, last in blocks(utf8_column(batch.column(2))[1]):
+            for first, last in blocks(utf8_column(batch.column(2))[1], BLOCK_BYTES):
                 part = batch.slice(first, last - first)
                 texts = part.column(2).to_pylist()
                 spaced, offsets = utf8_column(pa.array([" " + t for t in texts]))
