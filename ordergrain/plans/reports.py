@@ -530,6 +530,7 @@ def overdue_customers(lines: DataFrame) -> DataFrame:
 
 OVERDUE_CUSTOMERS_SQL = _with_lines(
     "WITH days AS (SELECT DISTINCT customer_id, order_date FROM lines WHERE customer_id IS NOT NULL AND order_date IS NOT NULL), "
-    "gaps AS (SELECT *, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap FROM days) "
-    "SELECT customer_id, count(*), max(order_date), median(gap), (SELECT max(order_date) FROM days) - max(order_date) AS since, "
-    "since / median(gap) FROM gaps GROUP BY 1 HAVING count(*) > 1")
+    "gaps AS (SELECT *, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap FROM days), "
+    "per AS (SELECT customer_id, count(*) AS order_days, max(order_date) AS last_order, median(gap) AS usual_gap, "
+    "(SELECT max(order_date) FROM days) - max(order_date) AS since FROM gaps GROUP BY 1 HAVING count(*) > 1) "
+    "SELECT *, since / usual_gap FROM per")
