@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates
+from ordergrain.llm import vector_search
 from ordergrain.llm.decontamination import contamination, decontaminated
 from ordergrain.llm.language import language_samples, with_language
 from ordergrain.llm.near_duplicates import near_duplicates
@@ -196,6 +197,21 @@ def test_search_is_exact(spark):
         assert [(-r.score, r.id) for r in sorted(got, key=lambda r: r.rank) if r.query_id == query] == best
 
 
+def test_search_over_many_buckets_is_exact(spark, monkeypatch):
+    for name, size in (("BUCKET", 50), ("BLOCK", 4), ("SLICE", 3)):
+        monkeypatch.setattr(vector_search, name, size)
+    draw = np.random.default_rng(6)
+    vectors = [draw.normal(size=8 if i % 7 else 3) * draw.uniform(0.01, 3) for i in range(3000)]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for row in top_k(rows, every=100, k=5).orderBy("query_id", "rank").collect():
+        found.setdefault(row.query_id, []).append((-row.score, row.id))
+    whole = [np.floor(v * 1024).astype(int) for v in vectors]
+    assert found == {q: sorted((-int(v @ whole[q]), i) for i, v in enumerate(whole) if i != q and len(v) == len(whole[q]))[:5]
+                     for q in range(0, 3000, 100)}
+    assert top_k(rows.where("vec_id < 0"), every=100).count() == 0
+
+
 def test_language_by_fewest_phrases(spark):
     english, other = ["the", "river", "runs", "with", "stone"], ["der", "fluss", "schnell", "über", "nicht"]
     rows = [(i, prose(i, 60, english if i % 2 else other), "en" if i % 2 else "de") for i in range(60)]
