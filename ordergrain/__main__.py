@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 
 from ordergrain import jobs
 from ordergrain.session import build_session
@@ -31,6 +32,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", default=None)
     parser.add_argument("--conf", action="append", default=[], help="key=value Spark setting")
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("ordergrain").setLevel(logging.INFO)  # what jobs report beside their result
     extra = dict(c.split("=", 1) for c in args.conf)
     spark = build_session(args.master, extra=extra)
     df = getattr(jobs, args.job)(spark, args.folder)

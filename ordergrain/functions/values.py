@@ -26,7 +26,7 @@ def parse_date(c: Column) -> Column:
 def parse_amount(c: Column) -> Column:
     """Parse profit text into DECIMAL(18,2), rounded half away from zero; bad text is NULL."""
     head = F.regexp_extract(c, AMOUNT_HEAD_PATTERN, 1).try_cast("decimal(38,3)")
-    return F.when(c.rlike(AMOUNT_TEXT_PATTERN), F.round(head, 2).try_cast(AMOUNT_TYPE))
+    return F.when(c.rlike(AMOUNT_TEXT_PATTERN), round_amount(head).try_cast(AMOUNT_TYPE))
 
 
 def bad_text(raw: Column, parsed: Column) -> Column:
@@ -34,16 +34,16 @@ def bad_text(raw: Column, parsed: Column) -> Column:
     return raw.isNotNull() & parsed.isNull()
 
 
-def round_total(c: Column) -> Column:
-    """Round a decimal sum to two places (half away from zero) as DECIMAL(28,2)."""
-    return F.round(c, 2).cast(TOTAL_TYPE)
-
-
 def round_amount(c: Column, scale: int = 2) -> Column:
     """Round half away from zero (``round``, not banker's ``bround``)."""
     return F.round(c, scale)
 
 
+def round_total(c: Column) -> Column:
+    """Round a decimal sum to two places (half away from zero) as DECIMAL(28,2)."""
+    return round_amount(c).cast(TOTAL_TYPE)
+
+
 def order_year(c: Column) -> Column:
     """Calendar year of an order date."""
     return F.year(c)

@@ -12,14 +12,12 @@ from ordergrain.operators.enrich import (
 from ordergrain.operators.quality import (
     any_null,
     drop_rejects,
-    duplicate_groups,
     null_key_rows,
-    split_rejects,
 )
 from ordergrain.operators.ranking import global_position
 
 __all__ = [
     "any_null", "as_of_join", "count_rejects", "enrich_with_customers", "enrich_with_products",
-    "lookup_join", "stamp_processing_time", "drop_rejects", "duplicate_groups", "global_position",
-    "latest_per_key", "newest_first", "null_key_rows", "resolve_versions", "split_rejects",
+    "lookup_join", "stamp_processing_time", "drop_rejects", "global_position",
+    "latest_per_key", "newest_first", "null_key_rows", "resolve_versions",
 ]

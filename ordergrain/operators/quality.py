@@ -28,24 +28,3 @@ def drop_rejects(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     as a filter and one distinct aggregate with no join.
     """
     return df.filter(~any_null(keys)).distinct()
-
-
-def split_rejects(df: DataFrame, keys: Sequence[str], name: str = "rejects"):
-    """Return (clean rows, rejected rows, observation) counting rejects during the write.
-
-    The observation is filled by whichever action runs first, so the bronze
-    batch is scanned once for both the count and the output.
-    """
-    from pyspark.sql import Observation
-
-    obs = Observation(name)
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"),
-                          F.count_if(any_null(keys)).alias("rejects"))
-    return observed.filter(~any_null(keys)), observed.filter(any_null(keys)), obs
-
-
-def duplicate_groups(df: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
-    """Groups of fully identical rows with their size (only groups of two or more)."""
-    cols = list(by) if by else df.columns
-    return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-              .filter(F.col("copies") >= 2))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordergrain.functions.values import bad_text, load_day, parse_amount, parse_date, profit_total
-from ordergrain.operators.quality import any_null, drop_rejects
+from ordergrain.operators.quality import any_null, drop_rejects, null_key_rows
 from ordergrain.plans.silver import (
     CURRENT_LINES_SQL,
     LOAD_DAY_SQL,
@@ -49,7 +49,7 @@ def null_key_rejects(bronze: dict[str, DataFrame]) -> DataFrame:
     """
     frames = []
     for table, df in bronze.items():
-        rejects = df.filter(any_null(_check_key(table)))
+        rejects = null_key_rows(df, _check_key(table))
         frames.append(rejects.select(
             F.lit(table).alias("source_table"), load_day(F.col(STAMP)).alias("load_day"),
             F.to_json(F.struct(*[F.col(c) for c in df.columns]),
@@ -257,14 +257,15 @@ def late_arriving_lines(orders: DataFrame) -> DataFrame:
     """Current lines whose order date is older than the newest order date loaded on earlier days.
 
     The per-day maximum is a table of one row per load day; its running
-    maximum over earlier days is the day's watermark.
+    maximum over earlier days is the day's watermark.  One row per day is small
+    enough to broadcast whatever the number of lines, so these stay where they are.
     """
     lines = current_order_lines(orders).select(
         "row_id", "load_day", parse_date(F.col("order_date")).alias("order_date"))
     per_day = lines.groupBy("load_day").agg(F.max("order_date").alias("_max"))
     w = Window.orderBy("load_day").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_day.select("load_day", F.max("_max").over(w).alias("watermark"))
-    out = lines.join(marks, "load_day").where(F.col("order_date") < F.col("watermark"))
+    out = lines.join(F.broadcast(marks), "load_day").where(F.col("order_date") < F.col("watermark"))
     return out.select("row_id", "load_day", "order_date", "watermark",
                       F.datediff("watermark", "order_date").alias("days_late"))
 

@@ -239,12 +239,6 @@ ENRICH_ORDERS_WITH_PRODUCTS_SQL = (
     "ON e.product_id = m.product_id")
 
 
-def load_days(df: DataFrame) -> DataFrame:
-    """Distinct UTC load days of a bronze table."""
-    from ordergrain.functions.values import load_day
-    return df.select(load_day(F.col("_processing_date")).alias("load_day")).distinct()
-
-
 def middle_load_day(df: DataFrame):
     """The load day halfway between the first and last load (a small driver-side value)."""
     from ordergrain.functions.values import load_day
