@@ -18,10 +18,18 @@ from ordergrain.llm.toxicity import fit_toxicity, score_toxicity
 from ordergrain.session import run_folder
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """A column name that ``docs`` does not have yet."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that do not read as toxic, by a model of all labels."""
     model = fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"), F.lit(True))
-    return score_toxicity(docs, model, name="_toxicity").where(F.col("_toxicity") < TOXIC).drop("_toxicity")
+    score = _free_name(docs, "toxicity")
+    return score_toxicity(docs, model, name=score).where(F.col(score) < TOXIC).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,13 +37,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Ids may be missing or stand for several texts, so each id and text have a key of their own here.
     """
-    keyed = docs.withColumn("_key", F.when(F.col("text").rlike(r"[^ \t-\r]"), F.xxhash64("doc_id", "text")))
-    groups = near_duplicates(keyed, size=5, percent=80, key="_key").select("_key", "component_id").distinct()
-    ids = keyed.select("_key", "doc_id").distinct()
-    chosen = groups.join(ids, "_key").groupBy("component_id") \
-        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key")).alias("first")).select("first._key")
-    kept = keyed.join(chosen, "_key", "left_semi").dropDuplicates(["_key"])
-    return kept.unionByName(keyed.where("_key is null")).drop("_key")
+    key = _free_name(docs, "text_key")
+    keyed = docs.withColumn(key, F.when(F.col("text").rlike(r"[^ \t-\r]"), F.xxhash64("doc_id", "text")))
+    groups = near_duplicates(keyed, size=5, percent=80, key=key).select(key, "component_id").distinct()
+    ids = keyed.select(key, "doc_id").distinct()
+    chosen = groups.join(ids, key).groupBy("component_id") \
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key)).alias("first")).select(f"first.{key}")
+    kept = keyed.join(chosen, key, "left_semi").dropDuplicates([key])
+    return kept.unionByName(keyed.where(F.col(key).isNull())).drop(key)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -87,3 +87,12 @@ def test_pipeline_keeps_clean_documents_only(spark, folder, texts):
     assert ADDRESS not in text
     assert "@" in text
     assert text.startswith(prose(902, 30))
+
+
+def test_stages_keep_columns_with_names_of_their_own(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id > 290")
+    mine = docs.selectExpr("*", "doc_id AS toxicity", "doc_id AS text_key", "doc_id AS component_id")
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_near_duplicates):
+        kept = stage(spark, mine, folder)
+        assert kept.columns == mine.columns
+        assert kept.where("toxicity = doc_id AND text_key = doc_id AND component_id = doc_id").count() == kept.count() > 0
