@@ -14,7 +14,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordergrain.plans import checks, corrections, daily, history, ingest, masters, models, people, refresh, reports, silver
+from ordergrain.functions.values import load_day
+from ordergrain.plans import checks, corrections, daily, history, ingest, masters, models, people, refresh, reports, silver, tracing, withdrawal
 from ordergrain.plans.silver import CUSTOMER_MASTER_COLUMNS, PRODUCT_MASTER_COLUMNS
 from ordergrain.session import run_folder
 from ordergrain.sources import bronze as src
@@ -375,6 +376,22 @@ def fill_late_master_data(spark, folder):
     return corrections.fill_late_master_data(_all_silver(spark, folder))
 
 
+def _all_tables(spark, folder) -> TableStore:
+    """A store holding bronze, silver and gold after the last load day."""
+    store = new_store(spark)
+    for entity, rows in zip(ingest.BRONZE_NAMES, (src.bronze_orders, src.bronze_products, src.bronze_customers), strict=True):
+        dated = rows(spark, folder).withColumn(ingest.PARTITION, load_day(F.col(src.STAMP)))
+        store.append(ingest.BRONZE_NAMES[entity], dated, ingest.PARTITION)
+    daily.publish_silver(store, {f"bronze_{entity}": ingest.bronze_table(store, entity) for entity in ingest.BRONZE_NAMES})
+    daily.refresh_gold(store)
+    return store
+
+
+def withdraw_load_day(spark, folder, day=dt.date(2024, 3, 19)):
+    """Undo the load of one day in bronze, silver and gold; the order lines that are gone or differ."""
+    return withdrawal.withdraw_load_day(_all_tables(spark, folder), day)
+
+
 def _refresh(spark, folder, name):
     store = _published(spark, folder)
     daily.refresh_gold(store)
@@ -483,6 +500,11 @@ def carry_new_order_columns(spark, folder):
     return refresh.carry_order_columns(new_store(spark), src.read_table_file(spark, folder, "landing_drops"))
 
 
+def trace_landing_files(spark, folder):
+    """Tell for each file of a landing folder what became of its records."""
+    return tracing.trace_landing_files(new_store(spark), src.read_table_file(spark, folder, "landing_drops"))
+
+
 # ----------------------------------------------------------------- history
 
 def customer_attribute_changes(spark, folder):

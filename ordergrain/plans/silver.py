@@ -170,8 +170,10 @@ def enriched_lines(orders: DataFrame, customers: DataFrame | None, products: Dat
     sub-category as they stood at the end of the line's load day.  Keeps
     ``load_day``; the count equals the current lines'.  A report that needs no
     customer or product attributes passes None for that table: its join is
-    left out, and so are its columns.
+    left out, and so are its columns.  Columns of ``orders`` that its layout does
+    not name are carried along.
     """
+    more = [c for c in orders.columns if c not in ORDER_COLUMNS]
     loads = up_to_day(orders, day)
     out = type_order_values(current_order_lines(loads))
     # The lookups resolve the (key, day) pairs of all loads, two columns of the raw
@@ -194,7 +196,7 @@ def enriched_lines(orders: DataFrame, customers: DataFrame | None, products: Dat
             "product_id", "load_day", "category", "sub_category")
         by_prod = resolve_versions(pairs, prod, "product_id", "load_day", ["category", "sub_category"])
         out = out.join(by_prod.drop("_version_found"), ["product_id", "load_day"], "left")
-    return out.select(*[c for c in ENRICHED_COLUMNS if c not in missing], "load_day")
+    return out.select(*[c for c in ENRICHED_COLUMNS if c not in missing], *more, "load_day")
 
 
 def silver_enriched_orders(orders: DataFrame, customers: DataFrame, products: DataFrame,

@@ -13,7 +13,8 @@ row; every few batches the changes so far are written together with the new one.
 writes both together as a new version, so over time each row is rewritten few times.
 
 Bronze tables are append-only and partitioned by load day, so a day's batch is
-read by partition pruning.
+read by partition pruning.  A faulty day is withdrawn: its loads are noted in a small
+table beside the bronze table, and no reader sees them again.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ DELETED = "_deleted"
 LOAD = "_load"
 MOST_CHANGES = 6
 TOGETHER = "-all"
+WITHDRAWN = "_withdrawn"
 
 
 def _same_keys(keys: Sequence[str]) -> str:
@@ -224,7 +226,7 @@ class TableStore:
         if current is None and df.isEmpty():
             return path
         if current is not None:
-            if load is not None and current.where(F.col(LOAD) == load).limit(1).count():
+            if load is not None and self._appended(name).where(F.col(LOAD) == load).limit(1).count():
                 return path
             stored = {f.name: f.dataType for f in current.schema}
             changed = [f.name for f in df.schema if f.dataType != stored.get(f.name, f.dataType)]
@@ -235,11 +237,29 @@ class TableStore:
         self._register_appended(name, path)
         return path
 
-    def read_appended(self, name: str) -> DataFrame | None:
-        """All rows of an append-only table, with every column that any load brought."""
+    def _appended(self, name: str) -> DataFrame | None:
         path = self.folder(name)
         return self.spark.read.option("mergeSchema", True).parquet(path) if self._exists(path) else None
 
+    def read_appended(self, name: str) -> DataFrame | None:
+        """The rows of an append-only table but for withdrawn loads, with every column that any load brought."""
+        rows, gone = self._appended(name), self.read_parts(name + WITHDRAWN)
+        if rows is None or gone is None:
+            return rows
+        keys = gone.columns
+        return rows.alias("s").join(gone.alias("c"), F.expr(_same_keys(keys)), "left_anti")
+
+    def withdraw(self, name: str, partition_by: str, value) -> None:
+        """Take one partition's loads out of an append-only table; later loads of that partition are read as usual.
+
+        Their files stay, so a withdrawal is small whatever the loads hold, and it can be run again.
+        """
+        rows = self._appended(name)
+        if rows is not None:
+            loads = rows.where(F.col(partition_by) == F.lit(value)).select(partition_by, LOAD).distinct()
+            self.replace_part(name + WITHDRAWN, f"part={value}", loads)
+            self._register_appended(name, self.folder(name))
+
     # --------------------------------------------------------------- catalog
     def register(self, name: str) -> None:
         """Let the catalog's ``name`` show the table's current rows."""
@@ -252,3 +272,7 @@ class TableStore:
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")  # an external table: its files stay
         self.spark.catalog.createTable(name, path=path, source="parquet", mergeSchema="true")
         self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        gone = self.read_parts(name + WITHDRAWN)
+        for load in [] if gone is None else gone.collect():  # one row for each withdrawn load
+            place = ", ".join(f"`{k}` = '{v}'" for k, v in load.asDict().items())
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({place})")
