@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordergrain.functions.values import load_day
-from ordergrain.plans import checks, corrections, daily, history, ingest, masters, models, people, refresh, reports, silver, tracing, withdrawal
+from ordergrain.plans import checks, corrections, daily, erasure, history, ingest, masters, models, people, refresh, reports, silver, tracing, withdrawal
 from ordergrain.plans.silver import CUSTOMER_MASTER_COLUMNS, PRODUCT_MASTER_COLUMNS
 from ordergrain.session import run_folder
 from ordergrain.sources import bronze as src
@@ -392,6 +392,15 @@ def withdraw_load_day(spark, folder, day=dt.date(2024, 3, 19)):
     return withdrawal.withdraw_load_day(_all_tables(spark, folder), day)
 
 
+def erase_customers(spark, folder):
+    """Erase the people who asked for it from bronze, silver and gold; what was erased in each table."""
+    store = _all_tables(spark, folder)
+    for name, table in ((erasure.PROFILES, "customer_profiles"), (erasure.ORDER_CHANGES, "order_changes")):
+        rows = src.read_table_file(spark, folder, table)
+        store.append(name, rows.withColumn(ingest.PARTITION, load_day(F.col(src.STAMP))), ingest.PARTITION)
+    return erasure.erase_customers(store, src.read_table_file(spark, folder, "erasure_requests"))
+
+
 def _refresh(spark, folder, name):
     store = _published(spark, folder)
     daily.refresh_gold(store)

@@ -141,10 +141,10 @@ def refresh_gold(store: TableStore) -> dict[str, int]:
     """Replace the four gold tables from the whole silver enriched orders table.
 
     The silver table is scanned once: the four aggregates come out of one
-    grouping-sets aggregate, checkpointed (it holds only the gold rows) and
+    grouping-sets aggregate, staged (it holds only the gold rows) and
     split into the four tables.
     """
-    summary = reports.gold_summary(store.read(ORDERS)).checkpoint()
+    summary = store.staged(reports.gold_summary(store.read(ORDERS)))
     return {name: store.replace(name, reports.gold_from_summary(summary, name)) for name in GOLD}
 
 

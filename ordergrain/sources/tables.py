@@ -5,7 +5,8 @@ Each silver or gold table lives in its own folder as numbered versions
 folder whose job committed -- marked by Spark's ``_SUCCESS`` file -- is ever read
 or registered.  So a write that stopped half way never becomes visible, a reader
 never sees a table that is being rewritten, and a re-run simply writes the next
-folder.  Old and incomplete folders are left in place; nothing here deletes data.
+folder.  Old and incomplete folders are left in place, but for :meth:`TableStore.discard_older`,
+which removes what the same store object wrote before.
 
 An upsert writes its batch only, as changes beside the current version
 (``v000002-changes``).  Readers take the newest change of each key over the stored
@@ -21,7 +22,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ LOAD = "_load"
 MOST_CHANGES = 6
 TOGETHER = "-all"
 WITHDRAWN = "_withdrawn"
+REWRITTEN = "~"
+STAGED = "incoming"
 
 
 def _same_keys(keys: Sequence[str]) -> str:
@@ -47,6 +50,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.rewrite_share = rewrite_share
+        self._written_here: set[str] = set()
         if not spark.sparkContext.getCheckpointDir():
             # Upserts checkpoint their input batch; without a session setting the
             # store keeps those checkpoints beside its own tables.
@@ -143,6 +147,7 @@ class TableStore:
         """Write ``df`` to a new folder; return its rows, observed during the write."""
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        self._written_here.add(path)
         return int(obs.get["rows"])
 
     def replace(self, name: str, df: DataFrame) -> int:
@@ -174,10 +179,11 @@ class TableStore:
                     paths.append(current)
         return self.spark.read.parquet(*paths) if paths else None
 
-    def _staged(self, df: DataFrame) -> DataFrame:
-        """The same rows, written once, so that the steps of an upsert do not compute them again."""
-        path = f"{self.root}/incoming/{uuid.uuid4().hex}"
+    def staged(self, df: DataFrame) -> DataFrame:
+        """The same rows, written once, so that later steps do not compute them again."""
+        path = f"{self.root}/{STAGED}/{uuid.uuid4().hex}"
         df.write.parquet(path)
+        self._written_here.add(path)
         return self.spark.read.parquet(path)
 
     def upsert(self, name: str, source: DataFrame, keys: Sequence[str], newest: str | None = None) -> int:
@@ -188,7 +194,7 @@ class TableStore:
         stored row stays when its value in that column is higher than the new row's.  Only the batch is
         written, unless the table's changes have outgrown it or the batch brings new columns.
         """
-        source = self._staged(source)
+        source = self.staged(source)
         if not source.groupBy(*keys).count().where("count > 1").isEmpty():
             raise ValueError(f"several new rows of {name} have the same {', '.join(keys)}")
         if DELETED not in source.columns:
@@ -226,14 +232,15 @@ class TableStore:
         if current is None and df.isEmpty():
             return path
         if current is not None:
-            if load is not None and self._appended(name).where(F.col(LOAD) == load).limit(1).count():
+            if load is not None and self._appended(name).where(F.split_part(F.col(LOAD), F.lit(REWRITTEN), F.lit(1)) == load).limit(1).count():
                 return path
             stored = {f.name: f.dataType for f in current.schema}
             changed = [f.name for f in df.schema if f.dataType != stored.get(f.name, f.dataType)]
             if changed:
                 raise ValueError(f"{name} has other types for {', '.join(changed)}")
-        rows = df.withColumn(LOAD, F.lit(load or f"x{uuid.uuid4().hex}"))
-        rows.write.mode("append").partitionBy(partition_by, LOAD).parquet(path)
+        load = load or f"x{uuid.uuid4().hex}"
+        df.withColumn(LOAD, F.lit(load)).write.mode("append").partitionBy(partition_by, LOAD).parquet(path)
+        self._written_here.add(f"{path}/{LOAD}={load}")
         self._register_appended(name, path)
         return path
 
@@ -260,6 +267,51 @@ class TableStore:
             self.replace_part(name + WITHDRAWN, f"part={value}", loads)
             self._register_appended(name, self.folder(name))
 
+    def rewrite_loads(self, name: str, loads: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of some loads of an append-only table by ``change`` of them.
+
+        ``loads`` holds the partition column and ``_load``.  The new rows are noted as withdrawn until all are
+        written; then one commit withdraws the old ones instead, so readers see either.
+        """
+        token, path, keys = uuid.uuid4().hex[:12], self.folder(name), loads.columns
+        new = loads.withColumn(LOAD, F.concat(LOAD, F.lit(REWRITTEN + token)))
+        self.replace_part(name + WITHDRAWN, f"part={token}", new)
+        rows = self.read_appended(name)
+        rows = change(rows.alias("s").join(loads.alias("c"), F.expr(_same_keys(keys)), "left_semi").select(*rows.columns))
+        rows.withColumn(LOAD, F.concat(LOAD, F.lit(REWRITTEN + token))).write.mode("append").partitionBy(*keys).parquet(path)
+        self._written_here |= {f"{path}/{LOAD}={r[0]}" for r in new.select(LOAD).distinct().collect()}
+        self.replace_part(name + WITHDRAWN, f"part={token}", loads)
+        self._register_appended(name, path)
+
+    # -------------------------------------------------------------- removal
+    def discard_older(self, name: str) -> list[str]:
+        """Delete a table's former versions, changes and withdrawn loads that this object wrote; return those that stay.
+
+        What earlier runs wrote is not deleted here: its folders are returned for whoever looks after the storage.
+        """
+        base, gone, current = self.folder(name), self.read_parts(name + WITHDRAWN), self.current_path(name)
+        if gone is None and current is None:
+            return []
+        if gone is None:
+            older = [p for _, p, _ in self.versions(name) if p != current]
+            older += [f"{p}-changes" for p in older if self._exists(f"{p}-changes")]
+            own = {p for p in self._written_here if p.startswith(f"{base}/") and not p.startswith(current)}
+        else:
+            older = [(f"{base}/{gone.columns[0]}={part}/{LOAD}={load}", f"{base}/{LOAD}={load}") for part, load in gone.collect()]
+            own = {p for p, written in older if written in self._written_here}
+            older = [p for p, _ in older]
+        self._delete(own)
+        return [p for p in older if self._exists(p) and self._fs.getContentSummary(self._Path(p)).getFileCount()]
+
+    def discard_staged(self) -> None:
+        """Delete the staged rows that this object wrote; DataFrames made from them can't be used any more."""
+        self._delete({p for p in self._written_here if p.startswith(f"{self.root}/{STAGED}/")})
+
+    def _delete(self, own: set[str]) -> None:
+        for path in own:
+            self._fs.delete(self._Path(path), True)
+        self._written_here -= own
+
     # --------------------------------------------------------------- catalog
     def register(self, name: str) -> None:
         """Let the catalog's ``name`` show the table's current rows."""
