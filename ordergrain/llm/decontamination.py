@@ -88,7 +88,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     texts = docs.select(row_key, F.col(text).alias("text")).join(suspects, ROW, "left_semi") \
         .select(ROW, words_of(F.col("text")).alias("words"))
     item_windows = _windows(items, sizes, "item", "words") \
-        .where((F.col("size") == WINDOW) | (F.size("words") == F.col("size"))).select("item", "run", "size").distinct()
+        .where((F.col("size") == WINDOW) | (F.size("words") == F.col("size"))) \
+        .groupBy("run", "size").agg(F.collect_set("item").alias("items"))  # so a window of many items meets each text once
     hits = _windows(texts, sizes, ROW).join(item_windows, ["run", "size"])
     covered = F.aggregate(
         F.array_sort(F.collect_set(F.struct("at", "size"))),
@@ -97,7 +98,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
             F.greatest(seen["end"], hit["at"] + hit["size"]).alias("end"),
             (seen["n"] + F.greatest(F.lit(0), hit["at"] + hit["size"] - F.greatest(seen["end"], hit["at"]))).alias("n")))
     found = hits.groupBy(ROW).agg(covered["n"].cast("long").alias("n_hit"),
-                                  F.array_sort(F.collect_set("item")).alias("items"))
+                                  F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return marks.drop("marks").join(found, ROW, "left").select(
         key, "n_words", n_hit.alias("n_hit"),
