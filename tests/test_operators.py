@@ -43,6 +43,14 @@ def test_connected_components_match_union_find(spark):
     assert got == _brute_components(edges)
 
 
+def test_connected_components_of_a_long_chain_keep_a_true_size_estimate(spark):
+    ends = spark.range(60).select(F.xxhash64("id").alias("node"), F.xxhash64(F.col("id") + 1).alias("next"), F.col("id").alias("value"))
+    found = connected_components(ends.select("node", "value").union(ends.select("next", "value")))
+    assert found.count() == 61 and found.select("component").distinct().count() == 1
+    estimate = found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert int(estimate.bitLength() if hasattr(estimate, "bitLength") else estimate.bit_length()) < 64
+
+
 def test_latest_per_key_ignores_input_order(spark):
     rows = [(1, "b", 5), (1, "a", 5), (1, None, 5), (1, "z", 3), (2, None, 1), (2, None, 1)]
     schema = "k int, v string, _processing_date int"
