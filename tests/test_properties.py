@@ -103,6 +103,12 @@ def test_loss_model_auc(spark, lines):
     assert scores.count() == n2017
 
 
+def test_training_rows_are_dealt_out_evenly(spark):
+    rows = models.in_even_parts(spark.range(10_000).coalesce(1), most=1_000)
+    held = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 10_000 and max(held) <= 1_100
+
+
 def test_duplicate_clusters_match_union_find(spark):
     from ordergrain.plans import masters
 
