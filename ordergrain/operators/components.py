@@ -38,7 +38,8 @@ def connected_components(edges: DataFrame, node: str = "node", value: str = "val
     rounds = 0
     while not labels.where("moved").isEmpty():
         rounds += 1
-        with_label = e.join(labels, "n").select("n", "v", "label")
+        # a small file may hold very many labels, so they are never sent whole through the driver
+        with_label = e.join(labels.hint("merge"), "n").select("n", "v", "label")
         by_value = with_label.groupBy("v").agg(F.min("label").alias("vl"))
         proposed = with_label.join(by_value, "v").select(F.explode(F.array("n", "label")).alias("n"), "vl") \
             .groupBy("n").agg(F.min("vl").alias("cand"))

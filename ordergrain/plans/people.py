@@ -1,4 +1,8 @@
-"""Customers who hold several accounts: pairs for review, and one customer per person."""
+"""Customers who hold several accounts: pairs for review, and one customer per person.
+
+Tables with a row per customer are joined by merging (``hint("merge")``): their estimated size is that of
+compressed files, so Spark would take them for small and send them whole through the driver.
+"""
 
 from __future__ import annotations
 
@@ -40,8 +44,8 @@ def customer_merge_candidates(customers: DataFrame) -> DataFrame:
     groups = groups.join(groups.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")), "cluster_id")
     named = lambda i: master.select(F.col("customer_id").alias(f"customer_id_{i}"), F.col("customer_name").alias(f"name_{i}"))
     by = F.array_compact(F.array(F.when(F.col("phone").isNotNull(), "phone"), F.when(F.col("email").isNotNull(), "email")))
-    return pairs.join(named(1), "customer_id_1").join(named(2), "customer_id_2") \
-        .join(groups.withColumnRenamed("customer_id", "customer_id_1"), "customer_id_1") \
+    return pairs.join(named(1).hint("merge"), "customer_id_1").join(named(2).hint("merge"), "customer_id_2") \
+        .join(groups.withColumnRenamed("customer_id", "customer_id_1").hint("merge"), "customer_id_1") \
         .select("customer_id_1", "customer_id_2", "name_1", "name_2", by.alias("linked_by"), "phone", "email", "cluster_id", "cluster_size")
 
 

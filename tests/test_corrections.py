@@ -86,3 +86,17 @@ def test_accounts_of_one_person_are_merged(spark, tmp_path):
     assert [(r.customer_id, r.merged_ids, r.customer_name, r.lines, r.profit) for r in merged] == [
         ("a", ["a", "b", "c"], "Ann", 3, 5), ("d", ["d"], "Di", 1, None), ("e", ["e"], "Ed", 0, None)]
     assert {r.customer_id: r.merged_into for r in spark.table(people.MERGES).collect()} == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "e"}
+
+
+def _stored_customers(spark, path):
+    """Customers in a small file, which Spark would take for a small table."""
+    rows = spark.range(20).select(*[F.concat(F.lit(f"{c} "), F.col("id") % (20 if c == "customer_id" else 5)).alias(c)
+                                    for c in src.CUSTOMER_COLUMNS[:-1]], F.timestamp_seconds("id").alias(src.STAMP))
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def test_names_of_merge_candidates_are_joined_without_the_driver(spark, tmp_path):
+    found = people.customer_merge_candidates(_stored_customers(spark, f"{tmp_path}/customers"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin [customer_id_") == 3 and "HashJoin [customer_id_" not in plan
