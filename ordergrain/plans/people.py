@@ -56,11 +56,11 @@ def merge_duplicate_customers(store: TableStore, customers: DataFrame, lines: Da
     summed per customer before they meet that table, so a customer with very many lines is no hot spot.
     """
     master = customers_master(customers).select("customer_id", "customer_name", "phone", "email", "country", "_loaded_at").checkpoint()
-    kept = master.join(clusters(contacts(master)), "customer_id", "left").select(
+    kept = master.join(clusters(contacts(master)).hint("merge"), "customer_id", "left").select(
         "customer_id", F.coalesce("cluster_id", "customer_id").alias("merged_into"))
     store.replace(MERGES, kept)
     totals = lines.groupBy("customer_id").agg(F.count("*").alias("lines"), F.sum("profit").alias("profit"))
-    people = store.read(MERGES).join(master, "customer_id").join(totals, "customer_id", "left")
+    people = store.read(MERGES).join(master.hint("merge"), "customer_id").join(totals.hint("merge"), "customer_id", "left")
     newest = F.min_by(F.struct("customer_name", "phone", "email", "country"), F.struct(-F.unix_micros("_loaded_at"), "customer_id"))
     return people.groupBy(F.col("merged_into").alias("customer_id")).agg(
         F.array_sort(F.collect_list("customer_id")).alias("merged_ids"), newest.alias("newest"),

@@ -100,3 +100,10 @@ def test_names_of_merge_candidates_are_joined_without_the_driver(spark, tmp_path
     found = people.customer_merge_candidates(_stored_customers(spark, f"{tmp_path}/customers"))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("SortMergeJoin [customer_id_") == 3 and "HashJoin [customer_id_" not in plan
+
+
+def test_merged_accounts_are_joined_without_the_driver(spark, tmp_path):
+    lines = spark.createDataFrame([("customer_id 1", 2)], "customer_id string, profit int")
+    found = people.merge_duplicate_customers(TableStore(spark, f"{tmp_path}/tables"), _stored_customers(spark, f"{tmp_path}/customers"), lines)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin [customer_id#") == 2 and "HashJoin [customer_id#" not in plan
