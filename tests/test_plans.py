@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ordergrain import jobs
+from ordergrain.plans import reports
 from ordergrain.plans.ingest import PARTITION
 from ordergrain.plans.silver import select_batch
 from ordergrain.sources.tables import TableStore
@@ -53,3 +54,22 @@ def test_reports_join_only_what_they_show(spark):
     assert plan.count("Scan parquet") == 1 and "Join" not in plan
     plan = _plan(jobs.report_profit_by_year_customer(spark, folder))
     assert "bronze_products" not in plan and "bronze_customers" in plan
+
+
+def test_gold_summary_does_not_sort_the_lines(spark):
+    day = dt.date(2016, 2, 1)
+    lines = spark.createDataFrame(
+        [(day, "Tables", "Desks", "C-1", "Bo", 1), (day, None, "Desks", "C-1", "Al", 2), (None, "Tables", None, "C-1", None, None),
+         (None, None, None, None, None, 4)],
+        "order_date date, category string, sub_category string, customer_id string, customer_name string, profit int") \
+        .withColumn("profit", F.col("profit").cast("decimal(18,2)"))
+    summary = reports.gold_summary(lines)
+    steps = [line.strip(" :+-*()0123456789") for line in _plan(summary).split("\n")]
+    expand = next(i for i, step in enumerate(steps) if step.startswith("Expand"))
+    assert steps[expand - 1].startswith("HashAggregate")
+    got = {name: {tuple(map(str, r)) for r in reports.gold_from_summary(summary, name).collect()} for name in reports.GOLD_SETS}
+    assert got == {
+        "gold.profit_by_year": {("2016", "3.00"), ("None", "4.00")},
+        "gold.profit_by_product_category": {("Tables", "1.00"), ("NA", "6.00")},
+        "gold.profit_by_product_subcategory": {("Desks", "3.00"), ("NA", "4.00")},
+        "gold.profit_by_customer": {("C-1", "Al", "3.00"), ("None", "None", "4.00")}}
