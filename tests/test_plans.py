@@ -9,13 +9,17 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ordergrain import jobs
-from ordergrain.plans import reports
+from ordergrain.plans import reports, silver
 from ordergrain.plans.ingest import PARTITION
 from ordergrain.plans.silver import select_batch
+from ordergrain.sources import bronze
 from ordergrain.sources.tables import TableStore
 from tests.conftest import data_dir
 
 
+BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -56,6 +60,20 @@ def test_reports_join_only_what_they_show(spark):
     assert "bronze_products" not in plan and "bronze_customers" in plan
 
 
+def test_silver_lookups_do_not_move_whole_lines(spark):
+    b = bronze.read_bronze(spark, data_dir("odd"))
+    df = silver.silver_enriched_orders(b["bronze_orders"], b["bronze_customers"], b["bronze_products"])
+    spark.conf.set(BROADCAST, -1)  # as if all tables were large
+    try:
+        parts = df._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")).split("\n\n")
+    finally:
+        spark.conf.unset(BROADCAST)
+    moved = [part for part in parts if ") Exchange" in part and "ship_mode" in part]
+    assert moved and all("hashpartitioning(row_id" in part for part in moved)
+    assert not any("WindowGroupLimit" in part and "ship_mode" in part for part in parts)  # it would sort every loaded row
+
+
 def test_gold_summary_does_not_sort_the_lines(spark):
     day = dt.date(2016, 2, 1)
     lines = spark.createDataFrame(
