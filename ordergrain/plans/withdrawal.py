@@ -13,11 +13,22 @@ from pyspark.sql import functions as F
 
 from ordergrain.functions.values import load_day
 from ordergrain.plans import daily, ingest
-from ordergrain.plans.silver import STAMP, customers_master, products_master, run_time, select_batch, silver_enriched_orders
+from ordergrain.plans.silver import (
+    STAMP,
+    attach_masters,
+    current_order_lines,
+    customers_master,
+    products_master,
+    run_time,
+    select_batch,
+    type_order_values,
+    up_to_day,
+)
 from ordergrain.sources.tables import DELETED, TableStore
 
 MASTERS = {"customers": (daily.CUSTOMERS, ["customer_id"], customers_master),
            "products": (daily.PRODUCTS, ["product_id", "state"], products_master)}
+LOOKED_UP = ("customer_name", "country", "category", "sub_category")
 
 
 def _restore_master(store: TableStore, entity: str, batch: DataFrame, remaining: DataFrame) -> None:
@@ -32,15 +43,24 @@ def _restore_master(store: TableStore, entity: str, batch: DataFrame, remaining:
 
 
 def _changed_lines(store: TableStore, day: dt.date, batch: dict[str, DataFrame], remaining: dict[str, DataFrame]) -> DataFrame:
-    """Lines that differ without the day: their new values, ``_deleted``, ``changed_columns`` and ``profit_before``."""
+    """Lines that differ without the day: their new values, ``_deleted``, ``changed_columns`` and ``profit_before``.
+
+    The day's own lines get the version that was loaded before it; later lines only look up their masters again.
+    """
     lines = store.read(daily.ORDERS)
     touched = lines.where(F.col("load_day") >= F.lit(day))
     for entity, key in (("customers", "customer_id"), ("products", "product_id")):
-        touched = touched.join(batch[entity].select(key).distinct().withColumn(f"_{entity}", F.lit(True)), key, "left")
+        # staged, so that Spark knows how few keys these are and leaves the lines where they are
+        loaded = store.staged(batch[entity].select(key).dropna().distinct().withColumn(f"_{entity}", F.lit(True)))
+        touched = touched.join(loaded, key, "left")
     touched = touched.where((F.col("load_day") == F.lit(day)) | F.col("_customers") | F.col("_products")) \
         .select(*lines.columns).checkpoint()
-    rebuilt = silver_enriched_orders(remaining["orders"].join(touched.select("row_id"), "row_id", "left_semi")
-                                     .select(*remaining["orders"].columns), remaining["customers"], remaining["products"])
+    own = touched.where(F.col("load_day") == F.lit(day)).select("row_id")
+    earlier = up_to_day(remaining["orders"], day).join(own, "row_id", "left_semi").select(*remaining["orders"].columns)
+    values = [c for c in lines.columns if c not in (*LOOKED_UP, STAMP)]
+    rebuilt = touched.where(F.col("load_day") > F.lit(day)).select(*values) \
+        .unionByName(type_order_values(current_order_lines(earlier)).select(*values))
+    rebuilt = attach_masters(rebuilt, remaining["customers"], remaining["products"]).withColumn(STAMP, run_time())
     compared = [c for c in lines.columns if c not in ("row_id", "load_day", STAMP)]
     differs = [F.when(~F.col(f"s.{c}").eqNullSafe(F.col(f"c.{c}")), F.lit(c)) for c in compared]
     gone = F.col("c.row_id").isNull()
@@ -55,7 +75,7 @@ def withdraw_load_day(store: TableStore, day: dt.date) -> DataFrame:
     """Take one load day out of bronze and correct silver and gold; one row per order line that is gone or differs.
 
     Bronze is changed last, so a run that stopped part way is simply run again.  A day without rows changes
-    nothing.  Lines that the day touched are built from bronze again: changes that silver got in
+    nothing.  Lines that the day brought are built from bronze again: changes that silver got in
     another way have to be applied to them once more.
     """
     bronze = {entity: ingest.bronze_table(store, entity) for entity in ingest.BRONZE_NAMES}

@@ -77,6 +77,15 @@ def test_a_withdrawn_day_leaves_no_trace(spark, folder):
     assert ingest.bronze_table(store, "orders").where("row_id = 3").count() == spark.table("bronze.orders").where("row_id = 3").count() == 1
 
 
+def test_a_withdrawn_day_leaves_the_values_of_later_lines(spark, folder):
+    store = jobs._all_tables(spark, folder)
+    corrected = store.read(daily.ORDERS).where("row_id = 4").withColumn("profit", F.lit(7).cast("decimal(18,2)"))
+    store.upsert(daily.ORDERS, corrected, ["row_id"])
+    found = {r.row_id: r.changed_columns for r in withdrawal.withdraw_load_day(store, TUESDAY.date()).collect()}
+    assert found[4] == ["country", "category", "sub_category"]
+    assert [float(r.profit) for r in store.read(daily.ORDERS).where("row_id = 4").collect()] == [7]
+
+
 def test_erased_people_are_in_no_file(spark, folder):
     store = jobs.new_store(spark)
     with pytest.MonkeyPatch.context() as patch:
