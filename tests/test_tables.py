@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ordergrain.sources.tables import TableStore
@@ -75,3 +76,13 @@ def test_upsert_rejects_repeated_keys(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     with pytest.raises(ValueError, match="same id"):
         store.upsert("kept.twice", spark.range(3).union(spark.range(1)), ["id"])
+
+
+def test_loads_are_written_without_sorting_them_by_day(spark, tmp_path, monkeypatch):
+    seen, setting = [], "spark.sql.maxConcurrentOutputFileWriters"  # 0: one file at a time, after a sort
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a, **k: seen.append(int(spark.conf.get(setting))) or write(*a, **k))
+    store, before = TableStore(spark, str(tmp_path)), spark.conf.get(setting)
+    store.append("kept.days", spark.range(90).withColumn("day", F.col("id") % 30), "day")
+    assert seen[0] > 1 and spark.conf.get(setting) == before
+    assert rows(store.read_appended("kept.days").groupBy("day").count()) == sorted(((d, 3) for d in range(30)), key=str)
