@@ -119,7 +119,7 @@ def build_orders_day(store: TableStore, bronze: dict[str, DataFrame], day) -> tu
     Returns (rows in silver enriched orders after the upsert, rejected rows of the day).
     """
     clean, rejects = _day_batch(store, bronze["bronze_orders"], day, ["row_id"], "orders")
-    out = type_order_values(latest_per_key(clean, ["row_id"]))
+    out = type_order_values(latest_per_key(clean, ["row_id"], mostly_once=True))
     cust = _master_as_of(store, CUSTOMERS, bronze["bronze_customers"], day, customers_master)
     if cust is not None:
         out = enrich_with_customers(out, cust)
