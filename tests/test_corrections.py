@@ -37,6 +37,28 @@ def test_change_batches_apply_wholly_or_not_at_all(spark, tmp_path):
     assert {r["count"] for r in aside} == {2, 3}
 
 
+def test_change_batches_know_the_totals_without_counting_the_table(spark, tmp_path, monkeypatch):
+    store, counted, counts = TableStore(spark, str(tmp_path)), [], TableStore.count
+    daily.publish_silver(store, _three_days(spark))
+    monkeypatch.setattr(TableStore, "count", lambda self, name: counted.append(name) or counts(self, name))
+    changes = [(1, "5", "upsert", 1), (9, "x", "upsert", 1), (2, None, "delete", 2), (9, "7.5", "upsert", 2), (1, None, "upsert", 3),
+               (1, None, "delete", 4), (3, None, "delete", 4), (4, None, "delete", 4), (9, "none", "upsert", 4), (9, None, "delete", 5)]
+    rows = [(row, "o", None, None, "S", "c", "p", 1, 1.0, 0.0, profit, op, dt.datetime(2024, 4, day, 5, tzinfo=dt.timezone.utc))
+            for row, profit, op, day in changes]
+    schema = ("row_id long, order_id string, order_date string, ship_date string, ship_mode string, customer_id string, product_id string, "
+              "quantity long, price double, discount double, profit string, op string, _processing_date timestamp")
+    changes, found = spark.createDataFrame(rows, schema), []
+    for day in range(1, 6):  # a run for each day must tell what the table holds
+        one = changes.where(F.dayofmonth("_processing_date") == day)
+        report = corrections.apply_order_changes(store, one).first()
+        found.append((report.row_count, report.profit))
+        assert found[-1] == tuple(store.read(daily.ORDERS).agg(F.count("*"), F.sum("profit")).first())
+    again = TableStore(spark, str(tmp_path / "again"))
+    daily.publish_silver(again, _three_days(spark))
+    assert [(r.row_count, r.profit) for r in corrections.apply_order_changes(again, changes).collect()] == found
+    assert found[-2:] == [(1, None), (0, None)] and not counted
+
+
 def test_late_customers_and_products_are_filled_once(spark, tmp_path):
     store, b = TableStore(spark, str(tmp_path)), _three_days(spark)
     late = {name: df.where(F.col("_processing_date") > dt.datetime(2024, 3, 2, tzinfo=dt.timezone.utc)) for name, df in b.items()}
